@@ -52,9 +52,15 @@ def running_sum(df: DataFrame, group: str, order: list, value: str, out: str, pa
     local = sliced.withColumn("_local", F.sum(value).over(in_slice))
     totals = sliced.groupBy("_slice", group).agg(F.sum(value).alias("_slice_total"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0)))
-    joined = local.join(F.broadcast(offsets.select("_slice", group, "_offset")), ["_slice", group], "inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0))).select(
+        F.col("_slice").alias("_o_slice"), F.col(group).alias("_o_group"), "_offset"
+    )
+    # NULL is a group of its own, so the group key is matched null-safely.
+    cond = (F.col("_slice") == F.col("_o_slice")) & F.col(group).eqNullSafe(F.col("_o_group"))
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop(
+        "_slice", "_local", "_offset", "_o_slice", "_o_group"
+    )
 
 
 def abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:

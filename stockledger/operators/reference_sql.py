@@ -1,0 +1,507 @@
+"""Plain SQL statements of what the reports return, for checking the jobs.
+
+Each constant is a self-contained query over the four source tables,
+registered under their own names (``brand1_weekly_stock``,
+``brand1_prod_cost``, ``brand2_weekly_stock``, ``brand2_prod_cost``), written
+in the portable SQL that DuckDB runs. They restate each report in the
+straightforward staged form (cost, de-duplicate, filter, sum) so that a test
+can compare the optimized Spark plans against them. The report date is the
+scheduled one: the week of 2026-04-01 starts on Monday 2026-03-30.
+"""
+
+CURRENT_WEEK = "DATE '2026-03-30'"
+PRIOR_YEAR_WEEK = "DATE '2025-03-31'"  # 364 days (52 weeks) earlier
+PRIOR_WEEK = "DATE '2026-03-23'"  # 7 days earlier
+PRIOR_QUARTER_WEEK = "DATE '2025-12-29'"  # 91 days (13 weeks) earlier
+
+
+def _div0(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN ({a}) IS NULL OR ({b}) IS NULL THEN NULL WHEN ({b}) = 0 THEN 0.0 "
+        f"ELSE CAST(({a}) AS DOUBLE) / CAST(({b}) AS DOUBLE) END"
+    )
+
+
+# Typed, source-tagged rows of both sources and their month-aligned costing.
+TYPED_TABLES_SQL = """
+stock AS (
+    SELECT 1 AS source, brand, sku, CAST(reporting_date AS TIMESTAMP) AS reporting_date, quantity, loaded_at
+    FROM brand1_weekly_stock
+    UNION ALL
+    SELECT 2, brand, sku, CAST(reporting_date AS TIMESTAMP), quantity, loaded_at FROM brand2_weekly_stock
+),
+cost AS (
+    SELECT 1 AS source, sku, CAST(month_start_date AS DATE) AS month_start_date, cost, loaded_at
+    FROM brand1_prod_cost
+    UNION ALL
+    SELECT 2, sku, CAST(month_start_date AS DATE), cost, loaded_at FROM brand2_prod_cost
+),
+costed AS (
+    SELECT s.source, s.brand, s.sku,
+           CAST(s.reporting_date AS DATE) AS reporting_date,
+           CAST(date_trunc('week', CAST(s.reporting_date AS DATE)) AS DATE) AS reporting_week,
+           CAST(year(CAST(s.reporting_date AS DATE)) AS INTEGER) AS year,
+           s.quantity AS available_stock, c.month_start_date AS cost_date, c.cost AS prod_cost
+    FROM cost c
+    JOIN stock s
+      ON s.source = c.source AND s.sku = c.sku
+     AND date_trunc('month', CAST(s.reporting_date AS DATE)) = date_trunc('month', c.month_start_date)
+),
+lines AS (
+    SELECT DISTINCT brand, sku, available_stock, reporting_week, prod_cost, year FROM costed
+),
+valued AS (
+    SELECT *, available_stock * prod_cost AS stock_value FROM lines
+)
+"""
+
+
+def _growth(prior_week: str) -> str:
+    return f"""
+WITH {TYPED_TABLES_SQL},
+pw_stock AS (
+    SELECT brand, SUM(stock_value) AS inventory_pw_value FROM valued
+    WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand
+),
+py_stock AS (
+    SELECT brand, SUM(stock_value) AS inventory_py_value FROM valued
+    WHERE reporting_week = {prior_week} GROUP BY brand
+),
+cmp AS (
+    SELECT pw.brand, py.inventory_py_value, pw.inventory_pw_value
+    FROM pw_stock pw LEFT JOIN py_stock py ON pw.brand = py.brand
+)
+SELECT brand, FALSE AS is_total,
+       CAST(inventory_py_value AS DECIMAL(35,4)) AS inventory_py_value,
+       CAST(inventory_pw_value AS DECIMAL(35,4)) AS inventory_pw_value,
+       {_div0('inventory_pw_value - inventory_py_value', 'inventory_py_value')} AS pw_py_percent
+FROM cmp
+UNION ALL
+SELECT 'Total', TRUE,
+       CAST(SUM(inventory_py_value) AS DECIMAL(35,4)),
+       CAST(SUM(inventory_pw_value) AS DECIMAL(35,4)),
+       {_div0('SUM(inventory_pw_value) - SUM(inventory_py_value)', 'SUM(inventory_py_value)')}
+FROM cmp
+GROUP BY 'Total'
+"""
+
+
+GROWTH_SUMMARY_SQL = _growth(PRIOR_YEAR_WEEK)
+WEEK_OVER_WEEK_GROWTH_SQL = _growth(PRIOR_WEEK)
+QUARTER_OVER_QUARTER_GROWTH_SQL = _growth(PRIOR_QUARTER_WEEK)
+
+STOCK_GROWTH_SQL = f"""
+SELECT brand, pw_py_percent AS "Stock Growth" FROM ({GROWTH_SUMMARY_SQL}) g
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT brand, inventory_py_value, inventory_pw_value, pw_py_percent FROM ({GROWTH_SUMMARY_SQL}) g WHERE is_total
+"""
+
+ROUNDED_REPORT_SQL = f"""
+SELECT brand, ROUND(inventory_py_value, 0) AS "p/Y this week", ROUND(inventory_pw_value, 0) AS "On Current Week",
+       pw_py_percent AS "Stock Growth"
+FROM ({GROWTH_SUMMARY_SQL}) g
+"""
+
+SCAN_WEEKLY_STOCK_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, sku, reporting_date, quantity, loaded_at FROM stock
+"""
+
+SCAN_PRODUCT_COST_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, sku, month_start_date, cost, loaded_at FROM cost
+"""
+
+CALENDAR_COLUMNS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+days AS (SELECT DISTINCT CAST(reporting_date AS DATE) AS reporting_date FROM stock WHERE reporting_date IS NOT NULL)
+SELECT reporting_date,
+       CAST(date_trunc('week', reporting_date) AS DATE) AS reporting_week,
+       CAST(date_trunc('month', reporting_date) AS DATE) AS reporting_month,
+       CAST(year(reporting_date) AS INTEGER) AS year,
+       CAST(date_trunc('week', reporting_date) AS DATE) - 364 AS prior_year_week
+FROM days
+"""
+
+MONTH_ALIGNED_JOIN_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, sku, cost_date AS month_start_date, prod_cost AS cost, brand, reporting_date,
+       available_stock AS quantity
+FROM costed
+"""
+
+NEWEST_FIRST_STOCK_SQL = MONTH_ALIGNED_JOIN_SQL
+
+COSTED_STOCK_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, reporting_week, sku, year, available_stock, cost_date, prod_cost FROM costed
+"""
+
+CURRENT_WEEK_FILTER_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, reporting_week, sku, year, available_stock, cost_date, prod_cost FROM costed
+WHERE reporting_week = {CURRENT_WEEK}
+"""
+
+PRIOR_WEEK_FILTER_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, reporting_week, sku, year, available_stock, cost_date, prod_cost FROM costed
+WHERE reporting_week = {PRIOR_YEAR_WEEK}
+"""
+
+SKU_LEFT_JOIN_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT c.sku, c.month_start_date, c.cost, s.brand, CAST(s.reporting_date AS DATE) AS reporting_date, s.quantity
+FROM (SELECT * FROM cost WHERE source = 1 AND date_trunc('month', month_start_date) = DATE '2026-03-01') c
+LEFT JOIN (SELECT * FROM stock WHERE source = 1) s ON c.sku = s.sku
+"""
+
+SKU_VALUATION_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT brand, sku, available_stock, reporting_week, prod_cost, year,
+       CAST(stock_value AS DECIMAL(25,4)) AS stock_value
+FROM valued WHERE reporting_week IN ({CURRENT_WEEK}, {PRIOR_YEAR_WEEK})
+"""
+
+BRAND_VALUATION_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT brand, reporting_week, CAST(SUM(stock_value) AS DECIMAL(35,4)) AS inventory_value
+FROM valued WHERE reporting_week IN ({CURRENT_WEEK}, {PRIOR_YEAR_WEEK})
+GROUP BY brand, reporting_week
+"""
+
+PERIOD_COMPARISON_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+pw AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand),
+py AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY brand)
+SELECT pw.brand, CAST(py.v AS DECIMAL(35,4)) AS inventory_py_value, CAST(pw.v AS DECIMAL(35,4)) AS inventory_pw_value,
+       {_div0('pw.v', 'py.v')} AS pw_py_stock,
+       {_div0('pw.v - py.v', 'py.v')} AS pw_py_percent
+FROM pw LEFT JOIN py ON pw.brand = py.brand
+"""
+
+GROWTH_ALL_BRANDS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+pw AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand),
+py AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY brand),
+both_weeks AS (
+    SELECT COALESCE(pw.brand, py.brand) AS brand, py.v AS py_v, pw.v AS pw_v
+    FROM pw FULL OUTER JOIN py ON pw.brand IS NOT DISTINCT FROM py.brand
+)
+SELECT brand, FALSE AS is_total, CAST(py_v AS DECIMAL(35,4)) AS inventory_py_value,
+       CAST(pw_v AS DECIMAL(35,4)) AS inventory_pw_value, {_div0('pw_v - py_v', 'py_v')} AS pw_py_percent
+FROM both_weeks
+UNION ALL
+SELECT 'Total', TRUE, CAST(SUM(py_v) AS DECIMAL(35,4)), CAST(SUM(pw_v) AS DECIMAL(35,4)),
+       {_div0('SUM(pw_v) - SUM(py_v)', 'SUM(py_v)')}
+FROM both_weeks GROUP BY 'Total'
+"""
+
+SOURCE_GROWTH_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+src_lines AS (
+    SELECT DISTINCT source, brand, sku, available_stock, reporting_week, prod_cost, year FROM costed
+),
+pw AS (SELECT source, SUM(available_stock * prod_cost) AS v, COUNT(*) AS n FROM src_lines
+       WHERE reporting_week = {CURRENT_WEEK} GROUP BY source),
+py AS (SELECT source, SUM(available_stock * prod_cost) AS v FROM src_lines
+       WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY source)
+SELECT pw.source, CAST(py.v AS DECIMAL(35,4)) AS inventory_py_value, CAST(pw.v AS DECIMAL(35,4)) AS inventory_pw_value,
+       {_div0('pw.v - py.v', 'py.v')} AS growth
+FROM pw LEFT JOIN py ON pw.source = py.source
+"""
+
+SKU_YOY_GROWTH_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+cur AS (SELECT brand, sku, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand, sku),
+pri AS (SELECT brand, sku, SUM(stock_value) AS v FROM valued WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY brand, sku),
+brand_cur AS (SELECT DISTINCT brand FROM cur),
+brand_pri AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY brand),
+brand_prior AS (SELECT b.brand, p.v FROM brand_cur b LEFT JOIN brand_pri p ON b.brand = p.brand),
+per_sku AS (
+    SELECT cur.brand, cur.sku, pri.v AS py_v, cur.v AS pw_v
+    FROM cur LEFT JOIN pri ON cur.brand = pri.brand AND cur.sku = pri.sku
+)
+SELECT s.brand, s.sku, CAST(s.py_v AS DECIMAL(35,4)) AS sku_py_value, CAST(s.pw_v AS DECIMAL(35,4)) AS sku_pw_value,
+       CAST(s.pw_v - s.py_v AS DECIMAL(35,4)) AS value_change,
+       {_div0('s.pw_v - s.py_v', 'bp.v')} AS share_of_brand_prior
+FROM per_sku s LEFT JOIN brand_prior bp ON s.brand = bp.brand
+"""
+
+BRAND_GROWTH_RANK_SQL = f"""
+SELECT brand, pw_py_percent AS growth,
+       CAST(CASE WHEN pw_py_percent IS NULL THEN NULL
+            ELSE RANK() OVER (ORDER BY pw_py_percent DESC NULLS LAST) END AS INTEGER) AS growth_rank
+FROM ({GROWTH_SUMMARY_SQL}) g WHERE NOT is_total
+"""
+
+NEW_AND_DISCONTINUED_BRANDS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+pw AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} AND brand IS NOT NULL GROUP BY brand),
+py AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {PRIOR_YEAR_WEEK} AND brand IS NOT NULL GROUP BY brand)
+SELECT brand, 'new' AS status, CAST(v AS DECIMAL(35,4)) AS inventory_value FROM pw
+WHERE brand NOT IN (SELECT brand FROM py)
+UNION ALL
+SELECT brand, 'discontinued', CAST(v AS DECIMAL(35,4)) FROM py
+WHERE brand NOT IN (SELECT brand FROM pw)
+"""
+
+BRAND_VALUE_SHARE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+b AS (SELECT brand, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand)
+SELECT brand, CAST(v AS DECIMAL(35,4)) AS inventory_value,
+       {_div0('v', '(SELECT SUM(v) FROM b)')} AS share
+FROM b
+"""
+
+TOP_SKUS_BY_VALUE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT brand, sku, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand, sku),
+r AS (SELECT brand, sku, v, ROW_NUMBER() OVER (PARTITION BY brand ORDER BY v DESC, sku ASC) AS value_rank
+      FROM s WHERE v IS NOT NULL)
+SELECT brand, CAST(value_rank AS INTEGER) AS value_rank, sku, CAST(v AS DECIMAL(35,4)) AS sku_value
+FROM r WHERE value_rank <= 10
+"""
+
+ABC_CLASSIFICATION_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT brand, sku, SUM(stock_value) AS v FROM valued WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand, sku),
+t AS (SELECT brand, sku, v, SUM(v) OVER (PARTITION BY brand) AS total,
+             SUM(v) OVER (PARTITION BY brand ORDER BY v DESC, sku ASC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM s WHERE v IS NOT NULL)
+SELECT brand, sku, CAST(v AS DECIMAL(35,4)) AS sku_value,
+       CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) - CAST(v AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) - CAST(v AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM t WHERE total > 0
+"""
+
+VALUE_ROLLUP_SOURCE_BRAND_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+src_lines AS (
+    SELECT DISTINCT source, brand, sku, available_stock, reporting_week, prod_cost, year FROM costed
+    WHERE reporting_week = {CURRENT_WEEK}
+)
+SELECT 'source_brand' AS level, source, brand, CAST(SUM(available_stock * prod_cost) AS DECIMAL(35,4)) AS inventory_value
+FROM src_lines GROUP BY source, brand
+UNION ALL
+SELECT 'source', source, NULL, CAST(SUM(available_stock * prod_cost) AS DECIMAL(35,4)) FROM src_lines GROUP BY source
+UNION ALL
+SELECT 'all', NULL, NULL, CAST(SUM(available_stock * prod_cost) AS DECIMAL(35,4)) FROM src_lines GROUP BY 'all'
+"""
+
+WEEKLY_BRAND_VALUATION_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT brand, reporting_week, CAST(SUM(stock_value) AS DECIMAL(35,4)) AS inventory_value
+FROM valued GROUP BY brand, reporting_week
+"""
+
+WEEKLY_TOTAL_VALUATION_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT reporting_week, CAST(SUM(stock_value) AS DECIMAL(35,4)) AS total_value, COUNT(DISTINCT brand) AS brands
+FROM valued GROUP BY reporting_week
+"""
+
+WEEKLY_BRAND_UNITS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT brand, reporting_week, CAST(SUM(available_stock) AS DECIMAL(22,2)) AS units, COUNT(DISTINCT sku) AS skus
+FROM lines GROUP BY brand, reporting_week
+"""
+
+BRAND_SKU_COUNT_BY_WEEK_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT brand, reporting_week, COUNT(DISTINCT sku) AS sku_count FROM costed GROUP BY brand, reporting_week
+"""
+
+BRAND_VALUE_MOVING_AVERAGE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+w AS (SELECT brand, reporting_week, SUM(stock_value) AS v FROM valued GROUP BY brand, reporting_week)
+SELECT a.brand, a.reporting_week, CAST(a.v AS DECIMAL(35,4)) AS inventory_value,
+       (SELECT AVG(CAST(b.v AS DOUBLE)) FROM w b
+        WHERE b.brand IS NOT DISTINCT FROM a.brand
+          AND b.reporting_week BETWEEN a.reporting_week - 21 AND a.reporting_week) AS moving_avg_4w
+FROM w a
+"""
+
+BRAND_MONTH_END_VALUE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+w AS (SELECT brand, reporting_week, SUM(stock_value) AS v FROM valued GROUP BY brand, reporting_week)
+SELECT brand, CAST(date_trunc('month', reporting_week) AS DATE) AS month, reporting_week,
+       CAST(v AS DECIMAL(35,4)) AS inventory_value
+FROM w WHERE month(reporting_week + 7) <> month(reporting_week)
+"""
+
+CARRIED_COST_VALUATION_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT *, CAST(date_trunc('month', CAST(reporting_date AS DATE)) AS DATE) AS m FROM stock
+      WHERE sku IS NOT NULL AND reporting_date IS NOT NULL),
+c AS (SELECT *, CAST(date_trunc('month', month_start_date) AS DATE) AS m FROM cost
+      WHERE sku IS NOT NULL AND month_start_date IS NOT NULL),
+pick AS (
+    SELECT DISTINCT s.source, s.sku, s.m,
+           (SELECT MAX(c.m) FROM c WHERE c.source = s.source AND c.sku = s.sku AND c.m <= s.m) AS cm
+    FROM s
+),
+carried AS (
+    SELECT DISTINCT s.brand, s.sku, s.quantity AS available_stock,
+           CAST(date_trunc('week', CAST(s.reporting_date AS DATE)) AS DATE) AS reporting_week,
+           c.cost AS prod_cost, CAST(year(CAST(s.reporting_date AS DATE)) AS INTEGER) AS year
+    FROM s JOIN pick p ON s.source = p.source AND s.sku = p.sku AND s.m = p.m
+    JOIN c ON c.source = p.source AND c.sku = p.sku AND c.m = p.cm
+)
+SELECT brand, reporting_week, CAST(SUM(available_stock * prod_cost) AS DECIMAL(35,4)) AS inventory_value
+FROM carried GROUP BY brand, reporting_week
+"""
+
+LATEST_WEEKLY_SNAPSHOT_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT *, CAST(date_trunc('week', CAST(reporting_date AS DATE)) AS DATE) AS reporting_week FROM stock
+      WHERE sku IS NOT NULL AND reporting_date IS NOT NULL),
+r AS (SELECT *, COUNT(*) OVER (PARTITION BY source, sku, reporting_week) AS rows_in_week,
+             ROW_NUMBER() OVER (PARTITION BY source, sku, reporting_week
+                                ORDER BY reporting_date DESC, loaded_at DESC, quantity DESC NULLS LAST,
+                                         brand ASC NULLS LAST) AS rn
+      FROM s)
+SELECT source, sku, reporting_week, brand, reporting_date, quantity, loaded_at, rows_in_week FROM r WHERE rn = 1
+"""
+
+LATEST_SNAPSHOT_GROWTH_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT *, CAST(date_trunc('week', CAST(reporting_date AS DATE)) AS DATE) AS reporting_week FROM stock
+      WHERE sku IS NOT NULL AND reporting_date IS NOT NULL),
+snap AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY source, sku, reporting_week
+                                     ORDER BY reporting_date DESC, loaded_at DESC, quantity DESC NULLS LAST,
+                                              brand ASC NULLS LAST) AS rn
+        FROM s) x WHERE rn = 1
+),
+c AS (
+    SELECT * FROM (
+        SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS m, cost,
+               ROW_NUMBER() OVER (PARTITION BY source, sku, date_trunc('month', month_start_date)
+                                  ORDER BY loaded_at DESC, cost DESC NULLS LAST) AS rn
+        FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL) y WHERE rn = 1
+),
+v AS (
+    SELECT snap.brand, snap.reporting_week, snap.quantity * c.cost AS stock_value
+    FROM snap JOIN c ON snap.source = c.source AND snap.sku = c.sku
+     AND CAST(date_trunc('month', CAST(snap.reporting_date AS DATE)) AS DATE) = c.m
+),
+pw AS (SELECT brand, SUM(stock_value) AS v FROM v WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand),
+py AS (SELECT brand, SUM(stock_value) AS v FROM v WHERE reporting_week = {PRIOR_YEAR_WEEK} GROUP BY brand),
+cmp AS (SELECT pw.brand, py.v AS py_v, pw.v AS pw_v FROM pw LEFT JOIN py ON pw.brand = py.brand)
+SELECT brand, FALSE AS is_total, CAST(py_v AS DECIMAL(35,4)) AS inventory_py_value,
+       CAST(pw_v AS DECIMAL(35,4)) AS inventory_pw_value, {_div0('pw_v - py_v', 'py_v')} AS pw_py_percent
+FROM cmp
+UNION ALL
+SELECT 'Total', TRUE, CAST(SUM(py_v) AS DECIMAL(35,4)), CAST(SUM(pw_v) AS DECIMAL(35,4)),
+       {_div0('SUM(pw_v) - SUM(py_v)', 'SUM(py_v)')}
+FROM cmp GROUP BY 'Total'
+"""
+
+UNCOSTED_STOCK_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT s.source, s.brand, s.sku, CAST(s.reporting_date AS DATE) AS reporting_date,
+       CAST(date_trunc('month', CAST(s.reporting_date AS DATE)) AS DATE) AS cost_month, s.quantity
+FROM stock s
+WHERE s.sku IS NOT NULL AND s.reporting_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cost c WHERE c.source = s.source AND c.sku = s.sku
+                  AND date_trunc('month', c.month_start_date) = date_trunc('month', CAST(s.reporting_date AS DATE)))
+"""
+
+UNMATCHED_COSTS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT c.source, c.sku, c.month_start_date, c.cost FROM cost c
+WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE s.source = c.source AND s.sku = c.sku
+                  AND date_trunc('month', CAST(s.reporting_date AS DATE)) = date_trunc('month', c.month_start_date))
+"""
+
+COST_COVERAGE_BY_MONTH_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (
+    SELECT s.source, CAST(date_trunc('month', CAST(s.reporting_date AS DATE)) AS DATE) AS stock_month,
+           EXISTS (SELECT 1 FROM cost c WHERE c.source = s.source AND c.sku = s.sku
+                   AND date_trunc('month', c.month_start_date) = date_trunc('month', CAST(s.reporting_date AS DATE))) AS has_cost
+    FROM stock s WHERE s.sku IS NOT NULL AND s.reporting_date IS NOT NULL
+)
+SELECT source, stock_month, COUNT(*) AS stock_rows, COUNT(*) FILTER (WHERE has_cost) AS costed_rows,
+       CAST(COUNT(*) FILTER (WHERE has_cost) AS DOUBLE) / COUNT(*) AS coverage
+FROM s GROUP BY source, stock_month
+"""
+
+CROSS_SOURCE_PRICE_GAP_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+c AS (SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS cost_month, cost FROM cost
+      WHERE sku IS NOT NULL AND month_start_date IS NOT NULL AND cost IS NOT NULL),
+a AS (SELECT sku, cost_month, MIN(cost) AS mn, MAX(cost) AS mx, COUNT(DISTINCT cost) AS nd FROM c WHERE source = 1 GROUP BY ALL),
+b AS (SELECT sku, cost_month, MIN(cost) AS mn, MAX(cost) AS mx, COUNT(DISTINCT cost) AS nd FROM c WHERE source = 2 GROUP BY ALL)
+SELECT a.sku, a.cost_month, a.mn AS s1_min_cost, a.mx AS s1_max_cost, b.mn AS s2_min_cost, b.mx AS s2_max_cost,
+       (a.nd = 1 AND b.nd = 1 AND a.mn = b.mn) AS same_price
+FROM a JOIN b ON a.sku = b.sku AND a.cost_month = b.cost_month
+"""
+
+RESTATED_COSTS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS cost_month,
+       COUNT(DISTINCT cost) AS distinct_costs, MIN(cost) AS min_cost, MAX(cost) AS max_cost, COUNT(*) AS cost_rows
+FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL
+GROUP BY ALL HAVING COUNT(DISTINCT cost) >= 2
+"""
+
+SKU_COST_HISTORY_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+m AS (SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS cost_month,
+             MIN(cost) AS min_cost, MAX(cost) AS max_cost
+      FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL AND cost IS NOT NULL GROUP BY ALL)
+SELECT a.source, a.sku, a.cost_month, a.min_cost, a.max_cost,
+       CAST(a.max_cost - p.max_cost AS DECIMAL(13,2)) AS change_vs_prev_month
+FROM m a LEFT JOIN m p ON p.source = a.source AND p.sku = a.sku
+ AND p.cost_month = CAST(a.cost_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+DUPLICATE_SNAPSHOTS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, sku, reporting_date, quantity, loaded_at, COUNT(*) AS copies
+FROM stock GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+STOCK_DATE_COVERAGE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+w AS (SELECT source, brand, CAST(date_trunc('week', CAST(reporting_date AS DATE)) AS DATE) AS wk, loaded_at
+      FROM stock WHERE reporting_date IS NOT NULL)
+SELECT source, brand, MIN(wk) AS first_week, MAX(wk) AS last_week, COUNT(DISTINCT wk) AS weeks_present,
+       CAST((MAX(wk) - MIN(wk)) / 7 + 1 - COUNT(DISTINCT wk) AS BIGINT) AS missing_weeks,
+       MAX(loaded_at) AS last_loaded_at
+FROM w GROUP BY source, brand
+"""
+
+LATE_SNAPSHOTS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, sku, reporting_date, loaded_at, quantity,
+       CAST(floor(epoch(loaded_at - reporting_date) / 86400) AS INTEGER) AS delay_days
+FROM stock WHERE reporting_date IS NOT NULL AND loaded_at > reporting_date + INTERVAL 7 DAY
+"""
+
+NEGATIVE_STOCK_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, CAST(date_trunc('week', CAST(reporting_date AS DATE)) AS DATE) AS reporting_week,
+       COUNT(*) AS negative_rows, CAST(SUM(quantity) AS DECIMAL(22,2)) AS negative_units
+FROM stock WHERE reporting_date IS NOT NULL AND quantity < 0 GROUP BY ALL
+"""
+
+SKU_LIFECYCLE_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+s AS (SELECT source, sku, CAST(reporting_date AS DATE) AS d, quantity FROM stock
+      WHERE sku IS NOT NULL AND reporting_date IS NOT NULL),
+agg AS (SELECT source, sku, MIN(d) AS first_date, MAX(d) AS last_date,
+               COUNT(DISTINCT date_trunc('week', d)) AS active_weeks FROM s GROUP BY source, sku)
+SELECT a.source, a.sku, a.first_date, a.last_date, a.active_weeks,
+       (SELECT MAX(quantity) FROM s WHERE s.source = a.source AND s.sku = a.sku AND s.d = a.last_date) AS last_quantity
+FROM agg a
+"""
+

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.valuation import VALUE_TYPE
 
-EPOCH = F.lit("1970-01-05").cast("date")  # a Monday
+EPOCH_MONDAY = "1970-01-05"
+
+
+def _epoch() -> F.Column:
+    return F.lit(EPOCH_MONDAY).cast("date")
 
 
 def _week_number(col: str = "reporting_week") -> F.Column:
-    return (F.datediff(F.col(col), EPOCH) / 7).cast("int")
+    return (F.datediff(F.col(col), _epoch()) / 7).cast("int")
 
 
 def moving_average(weekly: DataFrame, weeks: int = 4) -> DataFrame:
@@ -67,7 +71,7 @@ def linear_forecast(weekly: DataFrame, history_weeks: int = 26, horizon: int = 4
     value = F.when(F.col("slope").isNotNull(), trend).otherwise(F.col("_last_value"))
     return steps.select(
         "brand",
-        F.date_add(EPOCH, (target * 7).cast("int")).alias("forecast_week"),
+        F.date_add(_epoch(), (target * 7).cast("int")).alias("forecast_week"),
         F.col("horizon").cast("int").alias("horizon"),
         value.alias("forecast_value"),
         "slope",

@@ -82,7 +82,7 @@ def typed_stock(raw: DataFrame, source_id: int, strict: bool = True) -> DataFram
     return raw.select(
         F.lit(source_id).cast("int").alias("source"),
         F.col("brand").cast("string").alias("brand"),
-        F.col("sku").cast("bigint").alias("sku"),
+        F.col("sku").alias("sku"),
         to_timestamp_ntz(F.col("reporting_date"), dtype, "reporting_date", strict).alias(
             "reporting_date"
         ),
@@ -101,7 +101,7 @@ def typed_cost(raw: DataFrame, source_id: int, strict: bool = True) -> DataFrame
     dtype = raw.schema["month_start_date"].dataType
     return raw.select(
         F.lit(source_id).cast("int").alias("source"),
-        F.col("sku").cast("bigint").alias("sku"),
+        F.col("sku").alias("sku"),
         to_date(F.col("month_start_date"), dtype, "month_start_date", strict).alias(
             "month_start_date"
         ),
