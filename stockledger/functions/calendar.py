@@ -79,8 +79,34 @@ def months_of_weeks(weeks: list[_dt.date]) -> list[_dt.date]:
 def month_ranges(col: Column | str, months: list[_dt.date]) -> Column:
     """True when the date ``col`` lies in one of ``months`` (as pushable ranges)."""
     c = F.col(col) if isinstance(col, str) else col
+    spans = _merge_spans([(m, (m.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)) for m in months])
     cond = F.lit(False)
-    for m in months:
-        nxt = (m.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-        cond = cond | ((c >= F.lit(m)) & (c < F.lit(nxt)))
+    for lo, hi in spans:
+        cond = cond | ((c >= F.lit(lo)) & (c < F.lit(hi)))
+    return cond
+
+
+def _merge_spans(spans: list[tuple]) -> list[tuple]:
+    out: list[list] = []
+    for lo, hi in sorted(spans):
+        if out and lo <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], hi)
+        else:
+            out.append([lo, hi])
+    return [tuple(x) for x in out]
+
+
+def weeks_filter(col: Column | str, weeks: list[_dt.date]) -> Column:
+    """True when ``col`` falls in any of the given weeks.
+
+    Consecutive weeks are merged into one half-open range, so a run of weeks
+    costs one pair of comparisons that Parquet can use to skip row groups.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    spans = _merge_spans([(w, w + _dt.timedelta(days=DAYS_PER_WEEK)) for w in weeks])
+    cond = F.lit(False)
+    for lo, hi in spans:
+        start = _dt.datetime.combine(lo, _dt.time())
+        end = _dt.datetime.combine(hi, _dt.time())
+        cond = cond | ((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
     return cond

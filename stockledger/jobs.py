@@ -371,3 +371,162 @@ def approx_heavy_skus_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     stock = load(spark, base_dir)[0].select("source", "sku")
     return sketches.heavy_keys(stock, "source", "sku", min_share=0.01)
+
+
+# --- jobs that write tables ------------------------------------------------------
+#
+# Each call writes into a fresh folder under the cluster's shared folder
+# (``spark.checkpoint.dir``) and returns the written table as read back. The
+# plan functions they call take explicit paths, for scheduled runs that keep
+# one table across runs.
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    from stockledger.session import new_run_dir
+
+    return new_run_dir(spark, name)
+
+
+def publish_weekly_brand_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes weekly brand values as a table partitioned by ``reporting_week``."""
+    from stockledger.plans.storage import write_balanced
+
+    path = _out(spark, "weekly_brand_valuation")
+    write_balanced(weekly_brand_valuation_job(spark, base_dir), path, "reporting_week", ["brand"])
+    return spark.read.parquet(path).select("brand", "reporting_week", "inventory_value")
+
+
+def publish_costed_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes costed stock as a table partitioned by ``reporting_week``."""
+    from stockledger.plans.storage import write_balanced
+
+    path = _out(spark, "costed_stock")
+    write_balanced(costed_stock_job(spark, base_dir), path, "reporting_week", ["source", "sku"])
+    return spark.read.parquet(path).select(
+        "source", "brand", "reporting_week", "sku", "year", "available_stock", "cost_date", "prod_cost"
+    )
+
+
+def stock_clean_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads clean stock (partitioned by week); returns the quarantine rows."""
+    from stockledger.plans.loads import load_clean
+
+    _, quarantine = load_clean(spark, read_sources(spark, base_dir), _out(spark, "stock_clean_load"), "stock")
+    return quarantine.select("source", "brand", "sku", "reporting_date", "quantity", "loaded_at", "reason")
+
+
+def cost_clean_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads clean costs (partitioned by cost month); returns the quarantine rows."""
+    from stockledger.plans.loads import load_clean
+
+    _, quarantine = load_clean(spark, read_sources(spark, base_dir), _out(spark, "cost_clean_load"), "cost")
+    return quarantine.select("source", "sku", "month_start_date", "cost", "loaded_at", "reason")
+
+
+def _landing_batches(df: DataFrame) -> list:
+    """Landing years present in ``df`` (the merge batches), oldest first."""
+    q = F.trunc("loaded_at", "year")
+    return [r[0] for r in df.select(q.alias("q")).distinct().orderBy("q").collect()]
+
+
+def stock_snapshot_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges all stock rows, one landing year per batch, into a keyed table.
+
+    The last batch is merged a second time to show that a replayed batch
+    changes nothing.
+    """
+    from stockledger.functions.calendar import week_start as _week
+    from stockledger.plans.merge import STOCK_MERGE, merge_batch, read_merged
+
+    stock = load(spark, base_dir)[0].where(F.col("sku").isNotNull() & F.col("reporting_date").isNotNull())
+    stock = stock.withColumn("reporting_week", _week("reporting_date"))
+    path = _out(spark, "stock_snapshot_merge")
+    years = _landing_batches(stock)
+    for q in years + years[-1:]:
+        batch = stock.where(F.trunc("loaded_at", "year") == F.lit(q))
+        merge_batch(spark, path, STOCK_MERGE, batch, f"landed-{q.isoformat()}")
+    return read_merged(spark, path).select(
+        "source", "brand", "sku", "reporting_date", "quantity", "first_loaded_at", "copies"
+    )
+
+
+def cost_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges all cost rows, one landing year per batch, into a keyed table."""
+    from stockledger.functions.calendar import month_start as _month
+    from stockledger.plans.merge import COST_MERGE, merge_batch, read_merged
+
+    cost = load(spark, base_dir)[1].where(F.col("sku").isNotNull() & F.col("month_start_date").isNotNull())
+    cost = cost.withColumn("cost_month", _month("month_start_date"))
+    path = _out(spark, "cost_merge")
+    years = _landing_batches(cost)
+    for q in years + years[-1:]:
+        batch = cost.where(F.trunc("loaded_at", "year") == F.lit(q))
+        merge_batch(spark, path, COST_MERGE, batch, f"landed-{q.isoformat()}")
+    return read_merged(spark, path).select(
+        "source", "sku", "cost_month", "cost", "first_loaded_at", "last_loaded_at"
+    )
+
+
+PUBLISH_RUNS = ("2026-03-04", "2026-04-01", "2026-04-01")
+
+
+def publish_growth_report_job(spark: SparkSession, base_dir: str, runs=PUBLISH_RUNS) -> DataFrame:
+    """Publishes the growth report for each ``as_of`` in ``runs`` into one table."""
+    from stockledger.plans.reports import publish_growth_report, read_report_table
+
+    stock, cost = load(spark, base_dir)
+    path = _out(spark, "publish_growth_report")
+    for as_of in runs:
+        publish_growth_report(spark, stock, cost, path, as_of, YEAR_WEEKS)
+    return read_report_table(spark, path)
+
+
+def growth_report_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the growth report of every week of the history as one table."""
+    from stockledger.plans.reports import backfill_growth_history, read_history
+
+    stock, cost = load(spark, base_dir)
+    path = _out(spark, "growth_report_backfill")
+    backfill_growth_history(spark, stock, cost, path, YEAR_WEEKS)
+    return read_history(spark, path)
+
+
+def _paths(base_dir: str):
+    from stockledger.sources.tables import DEFAULT_SOURCES, cost_table_path, stock_table_path
+
+    return (
+        {s: stock_table_path(base_dir, s) for s in DEFAULT_SOURCES},
+        {s: cost_table_path(base_dir, s) for s in DEFAULT_SOURCES},
+    )
+
+
+def stream_costed_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Costs the landed stock as a stream and returns the appended table."""
+    from stockledger.streaming.stock_stream import stream_costed_stock
+
+    stock_paths, cost_paths = _paths(base_dir)
+    root = _out(spark, "stream_costed_stock")
+    stream_costed_stock(spark, stock_paths, cost_paths, f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_stock_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates the landed stock as a stream; returns the quarantine table."""
+    from stockledger.streaming.stock_stream import read_batched_table, stream_stock_validation
+
+    stock_paths, _ = _paths(base_dir)
+    root = _out(spark, "stream_stock_validation")
+    stream_stock_validation(spark, stock_paths, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
+    return read_batched_table(spark, f"{root}/quarantine").select(
+        "source", "brand", "sku", "reporting_date", "quantity", "loaded_at", "reason"
+    )
+
+
+def stream_brand_week_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values brand-weeks as stock lands; returns the current values."""
+    from stockledger.streaming.stock_stream import read_brand_week_values, stream_brand_week_value
+
+    stock_paths, cost_paths = _paths(base_dir)
+    root = _out(spark, "stream_brand_week_value")
+    stream_brand_week_value(spark, stock_paths, cost_paths, f"{root}/table", f"{root}/checkpoint")
+    return read_brand_week_values(spark, f"{root}/table")

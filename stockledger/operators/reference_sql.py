@@ -505,3 +505,85 @@ SELECT a.source, a.sku, a.first_date, a.last_date, a.active_weeks,
 FROM agg a
 """
 
+
+STOCK_QUARANTINE_SQL = """
+WITH raw AS (
+    SELECT 1 AS source, brand, sku, strftime(reporting_date, '%Y-%m-%d %H:%M:%S') AS reporting_date,
+           reporting_date IS NULL AS no_date, FALSE AS bad_date, quantity, loaded_at
+    FROM brand1_weekly_stock
+    UNION ALL
+    SELECT 2, brand, sku, reporting_date, reporting_date IS NULL,
+           NOT regexp_matches(reporting_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
+           OR try_cast(reporting_date AS TIMESTAMP) IS NULL,
+           quantity, loaded_at
+    FROM brand2_weekly_stock
+)
+SELECT source, brand, sku, reporting_date, quantity, loaded_at,
+       CASE WHEN sku IS NULL THEN 'null_sku' WHEN no_date THEN 'null_date' ELSE 'bad_date' END AS reason
+FROM raw WHERE sku IS NULL OR no_date OR bad_date
+"""
+
+COST_QUARANTINE_SQL = """
+WITH raw AS (
+    SELECT 1 AS source, sku, strftime(month_start_date, '%Y-%m-%d') AS month_start_date,
+           month_start_date IS NULL AS no_month, FALSE AS bad_month, cost, loaded_at
+    FROM brand1_prod_cost
+    UNION ALL
+    SELECT 2, sku, month_start_date, month_start_date IS NULL,
+           NOT regexp_matches(month_start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           OR try_cast(month_start_date AS DATE) IS NULL,
+           cost, loaded_at
+    FROM brand2_prod_cost
+)
+SELECT source, sku, month_start_date, cost, loaded_at,
+       CASE WHEN sku IS NULL THEN 'null_sku' WHEN no_month THEN 'null_month' ELSE 'bad_month' END AS reason
+FROM raw WHERE sku IS NULL OR no_month OR bad_month
+"""
+
+STOCK_SNAPSHOT_MERGE_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, brand, sku, reporting_date, quantity, MIN(loaded_at) AS first_loaded_at, COUNT(*) AS copies
+FROM stock WHERE sku IS NOT NULL AND reporting_date IS NOT NULL
+GROUP BY source, brand, sku, reporting_date, quantity
+"""
+
+COST_MERGE_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS cost_month, cost,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _report_of_week(week: str) -> str:
+    prior = f"({week} - 364)"
+    return f"""
+SELECT {week} AS report_week, brand, is_total, inventory_py_value, inventory_pw_value, pw_py_percent AS stock_growth
+FROM ({_growth(prior).replace(CURRENT_WEEK, week)}) g
+"""
+
+
+PUBLISH_GROWTH_REPORT_SQL = (
+    _report_of_week("DATE '2026-03-02'") + " UNION ALL " + _report_of_week(CURRENT_WEEK)
+)
+
+GROWTH_REPORT_BACKFILL_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+bw AS (SELECT brand, reporting_week, SUM(stock_value) AS v FROM valued GROUP BY brand, reporting_week),
+cmp AS (
+    SELECT c.reporting_week AS report_week, c.brand, p.v AS py_v, c.v AS pw_v
+    FROM bw c LEFT JOIN bw p ON p.brand = c.brand AND p.reporting_week = c.reporting_week - 364
+)
+SELECT report_week, brand, FALSE AS is_total, CAST(py_v AS DECIMAL(35,4)) AS inventory_py_value,
+       CAST(pw_v AS DECIMAL(35,4)) AS inventory_pw_value, {_div0('pw_v - py_v', 'py_v')} AS stock_growth
+FROM cmp
+UNION ALL
+SELECT report_week, 'Total', TRUE, CAST(SUM(py_v) AS DECIMAL(35,4)), CAST(SUM(pw_v) AS DECIMAL(35,4)),
+       {_div0('SUM(pw_v) - SUM(py_v)', 'SUM(py_v)')}
+FROM cmp GROUP BY report_week
+"""
+
+STREAM_COSTED_STOCK_SQL = COSTED_STOCK_SQL
+STREAM_STOCK_VALIDATION_SQL = STOCK_QUARANTINE_SQL
+STREAM_BRAND_WEEK_VALUE_SQL = WEEKLY_BRAND_VALUATION_SQL

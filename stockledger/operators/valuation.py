@@ -26,8 +26,8 @@ from stockledger.functions.calendar import (
     day_of,
     month_ranges,
     months_of_weeks,
-    week_range,
     week_start,
+    weeks_filter,
 )
 from stockledger.operators.costing import JOIN_KEYS, keyed_cost, keyed_stock
 
@@ -47,10 +47,7 @@ def costed_rows(
     and costs to the months those weeks touch; both reach the Parquet scans.
     """
     if weeks:
-        cond = F.lit(False)
-        for w in weeks:
-            cond = cond | week_range("reporting_date", w)
-        stock = stock.where(cond)
+        stock = stock.where(weeks_filter("reporting_date", weeks))
         cost = cost.where(month_ranges("month_start_date", months_of_weeks(weeks)))
     s = keyed_stock(stock).select(
         "source",

@@ -56,6 +56,17 @@ PAIRS = {
     "late_snapshots": (jobs.late_snapshots_job, R.LATE_SNAPSHOTS_SQL),
     "negative_stock": (jobs.negative_stock_job, R.NEGATIVE_STOCK_SQL),
     "sku_lifecycle": (jobs.sku_lifecycle_job, R.SKU_LIFECYCLE_SQL),
+    "publish_costed_stock": (jobs.publish_costed_stock_job, R.COSTED_STOCK_SQL),
+    "publish_weekly_brand_valuation": (jobs.publish_weekly_brand_valuation_job, R.WEEKLY_BRAND_VALUATION_SQL),
+    "stock_clean_load": (jobs.stock_clean_load_job, R.STOCK_QUARANTINE_SQL),
+    "cost_clean_load": (jobs.cost_clean_load_job, R.COST_QUARANTINE_SQL),
+    "stock_snapshot_merge": (jobs.stock_snapshot_merge_job, R.STOCK_SNAPSHOT_MERGE_SQL),
+    "cost_merge": (jobs.cost_merge_job, R.COST_MERGE_SQL),
+    "publish_growth_report": (jobs.publish_growth_report_job, R.PUBLISH_GROWTH_REPORT_SQL),
+    "growth_report_backfill": (jobs.growth_report_backfill_job, R.GROWTH_REPORT_BACKFILL_SQL),
+    "stream_costed_stock": (jobs.stream_costed_stock_job, R.STREAM_COSTED_STOCK_SQL),
+    "stream_stock_validation": (jobs.stream_stock_validation_job, R.STREAM_STOCK_VALIDATION_SQL),
+    "stream_brand_week_value": (jobs.stream_brand_week_value_job, R.STREAM_BRAND_WEEK_VALUE_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
