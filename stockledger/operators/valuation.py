@@ -49,6 +49,12 @@ def costed_rows(
     if weeks:
         stock = stock.where(weeks_filter("reporting_date", weeks))
         cost = cost.where(month_ranges("month_start_date", months_of_weeks(weeks)))
+        # Tables written by the clean load are partitioned by week and month;
+        # filtering the partition columns too lets Spark skip whole folders.
+        if "reporting_week" in stock.columns:
+            stock = stock.where(F.col("reporting_week").isin(list(weeks)))
+        if "cost_month" in cost.columns:
+            cost = cost.where(F.col("cost_month").isin(months_of_weeks(weeks)))
     s = keyed_stock(stock).select(
         "source",
         "sku",
