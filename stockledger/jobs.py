@@ -388,11 +388,14 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def publish_weekly_brand_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes weekly brand values as a table partitioned by ``reporting_week``."""
-    from stockledger.plans.storage import write_balanced
+    """Writes weekly brand values as a table partitioned by ``reporting_week``.
 
+    A week holds one row per brand, so each week's rows go to one task and
+    one file.
+    """
     path = _out(spark, "weekly_brand_valuation")
-    write_balanced(weekly_brand_valuation_job(spark, base_dir), path, "reporting_week", ["brand"])
+    weekly = weekly_brand_valuation_job(spark, base_dir).repartition("reporting_week")
+    weekly.write.mode("overwrite").partitionBy("reporting_week").parquet(path)
     return spark.read.parquet(path).select("brand", "reporting_week", "inventory_value")
 
 

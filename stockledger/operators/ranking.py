@@ -37,25 +37,36 @@ def running_sum(df: DataFrame, group: str, order: list, value: str, out: str, pa
     """Exact running total of ``value`` within ``group`` in the given order.
 
     Distributed prefix sum: rows are range-partitioned on ``(group, *order)``
-    so each task holds a contiguous slice of the global order; each task's
-    slice is summed per group, the offsets of earlier slices are added up over
-    the small table of slice totals (one row per task and group it touches),
-    and every row adds its slice's offset to its running total inside the
-    slice. No group, however large, has to fit into one task.
+    so each task holds a contiguous slice of the global order; each slice's
+    running totals are computed per group, the slice totals (one row per task
+    and group it touches) are added up in slice order to give each slice its
+    offset, and every row adds its slice's offset. No group, however large,
+    has to fit into one task.
+
+    The sliced rows are checkpointed (written to the session's checkpoint
+    folder) before they are used twice: range bounds come from sampling, and
+    two evaluations could sample different bounds and so disagree on slices.
+    This also makes the step survive the loss of an executor. The call runs
+    one job for the checkpoint.
     """
+    from stockledger.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(group)] + list(order)
     sliced = df.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = sliced.withColumn("_local", F.sum(value).over(in_slice))
-    totals = sliced.groupBy("_slice", group).agg(F.sum(value).alias("_slice_total"))
+    local = sliced.withColumn("_local", F.sum(value).over(in_slice)).checkpoint(eager=True)
+    totals = local.groupBy("_slice", group).agg(F.sum(value).alias("_slice_total"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0))).select(
         F.col("_slice").alias("_o_slice"), F.col(group).alias("_o_group"), "_offset"
     )
     # NULL is a group of its own, so the group key is matched null-safely.
+    # The offsets table has at most one row per slice and group a slice
+    # touches (about slices + groups rows), so it is broadcast.
     cond = (F.col("_slice") == F.col("_o_slice")) & F.col(group).eqNullSafe(F.col("_o_group"))
     joined = local.join(F.broadcast(offsets), cond, "inner")
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop(
@@ -101,9 +112,14 @@ def brand_shares(lines: DataFrame) -> DataFrame:
 
 
 def value_rollup(lines: DataFrame) -> DataFrame:
-    """Value by source and brand, with per-source subtotals and a grand total."""
-    rolled = lines.rollup("source", "brand").agg(
-        F.grouping_id("source", "brand").alias("_gid"), sum_value().alias("inventory_value")
+    """Value by source and brand, with per-source subtotals and a grand total.
+
+    Lines are summed per source and brand first; the rollup then runs over
+    those few rows instead of tripling every line.
+    """
+    per_brand = lines.groupBy("source", "brand").agg(sum_value().alias("_v"))
+    rolled = per_brand.rollup("source", "brand").agg(
+        F.grouping_id("source", "brand").alias("_gid"), sum_value("_v").alias("inventory_value")
     )
     level = F.when(F.col("_gid") == 0, "source_brand").when(F.col("_gid") == 1, "source").otherwise("all")
     return rolled.select(level.alias("level"), "source", "brand", "inventory_value")

@@ -4,11 +4,11 @@
 run (dynamic partition overwrite), so rerunning a week replaces its rows.
 
 ``growth_report_backfill`` computes the report for every week of the history
-in a few large jobs instead of one job per week: weekly brand values are
-computed once per chunk of weeks (reading only those weeks and the weeks a
-year before them), joined to themselves 52 weeks back, and summed per report
-week with a grouping set for the totals. Each chunk is written and then
-recorded as done, so a stopped run resumes at the first chunk not recorded.
+without one job per week: weekly brand values are computed once and written
+as a small intermediate table; each chunk of report weeks joins that table to
+itself 52 weeks back and forms brand rows and totals with one ``rollup``.
+Each chunk is written and then recorded as done, so a stopped run resumes at
+the first chunk not recorded.
 """
 
 from __future__ import annotations
@@ -68,67 +68,66 @@ def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).where(F.col("_row")).select(*REPORT_COLUMNS)
 
 
-def history_weeks(stock: DataFrame, cost: DataFrame) -> list[_dt.date]:
-    """Every Monday from the first to the last week holding a costed row."""
-    lines = valuation_lines(stock, cost)
-    bounds = lines.agg(F.min("reporting_week").alias("lo"), F.max("reporting_week").alias("hi")).collect()[0]
+def history_weeks(weekly: DataFrame) -> list[_dt.date]:
+    """Every Monday from the first to the last week of a weekly value table."""
+    bounds = weekly.agg(F.min("reporting_week").alias("lo"), F.max("reporting_week").alias("hi")).collect()[0]
     if bounds.lo is None:
         return []
     n = (bounds.hi - bounds.lo).days // 7
     return [bounds.lo + _dt.timedelta(days=7 * i) for i in range(n + 1)]
 
 
-def weekly_growth_rows(
-    stock: DataFrame, cost: DataFrame, weeks: list[_dt.date], weeks_back: int = 52
-) -> DataFrame:
-    """The growth report of every week in ``weeks`` at once (``REPORT_COLUMNS``)."""
+def weekly_brand_values(stock: DataFrame, cost: DataFrame) -> DataFrame:
+    """``brand, reporting_week, value``: one row per brand and week with lines."""
+    lines = valuation_lines(stock, cost)
+    return lines.groupBy("brand", "reporting_week").agg(F.sum("stock_value").cast(VALUE_TYPE).alias("value"))
+
+
+def growth_rows_from_values(weekly: DataFrame, weeks: list[_dt.date], weeks_back: int = 52) -> DataFrame:
+    """The growth report of every week in ``weeks`` (``REPORT_COLUMNS``).
+
+    ``weekly`` has one row per brand and week holding lines (its value may be
+    NULL); a brand is reported for a week when it has such a row, and its
+    prior value is its row ``weeks_back`` weeks earlier (never for NULL).
+    """
     priors = [shift_weeks(w, weeks_back) for w in weeks]
-    needed = sorted(set(weeks) | set(priors))
-    lines = valuation_lines(stock, cost, needed)
-    per_week = lines.groupBy("brand", "reporting_week").agg(
-        F.sum("stock_value").cast(VALUE_TYPE).alias("value"), F.count(F.lit(1)).alias("_n")
-    )
-    current = per_week.where(F.col("reporting_week").isin(weeks)).select(
+    current = weekly.where(F.col("reporting_week").isin(weeks)).select(
         F.col("reporting_week").alias("report_week"), "brand", F.col("value").alias("inventory_pw_value")
     )
-    prior = per_week.where(F.col("brand").isNotNull()).select(
-        F.date_add("reporting_week", 7 * weeks_back).alias("report_week"),
+    prior = weekly.where(F.col("reporting_week").isin(priors) & F.col("brand").isNotNull()).select(
+        F.date_add("reporting_week", 7 * weeks_back).alias("_pw"),
         F.col("brand").alias("_pb"),
         F.col("value").alias("inventory_py_value"),
     )
     joined = current.join(
-        prior,
-        (current["report_week"] == prior["report_week"]) & (current["brand"] == prior["_pb"]),
-        "left",
-    ).select(current["report_week"], "brand", "inventory_py_value", "inventory_pw_value")
-    detail = joined.select(
-        "report_week",
-        "brand",
-        F.lit(False).alias("is_total"),
-        "inventory_py_value",
-        "inventory_pw_value",
-    )
-    totals = joined.groupBy("report_week").agg(
+        prior, (F.col("report_week") == F.col("_pw")) & (F.col("brand") == F.col("_pb")), "left"
+    ).select("report_week", "brand", "inventory_py_value", "inventory_pw_value")
+    rolled = joined.rollup("report_week", "brand").agg(
+        F.grouping_id("report_week", "brand").alias("_gid"),
         F.sum("inventory_py_value").cast(VALUE_TYPE).alias("inventory_py_value"),
         F.sum("inventory_pw_value").cast(VALUE_TYPE).alias("inventory_pw_value"),
-    ).select(
-        "report_week",
-        F.lit(growth.TOTAL_LABEL).alias("brand"),
-        F.lit(True).alias("is_total"),
-        "inventory_py_value",
-        "inventory_pw_value",
     )
-    both = detail.unionByName(totals)
-    return both.select(
+    is_total = F.col("_gid") == 1
+    return rolled.where(F.col("_gid") < 2).select(
         "report_week",
-        "brand",
-        "is_total",
+        F.when(is_total, F.lit(growth.TOTAL_LABEL)).otherwise(F.col("brand")).alias("brand"),
+        is_total.alias("is_total"),
         "inventory_py_value",
         "inventory_pw_value",
         growth_rate(F.col("inventory_pw_value"), F.col("inventory_py_value")).alias("stock_growth"),
     )
 
 
+def weekly_growth_rows(
+    stock: DataFrame, cost: DataFrame, weeks: list[_dt.date], weeks_back: int = 52
+) -> DataFrame:
+    """The growth report of every week in ``weeks``, straight from the sources."""
+    priors = [shift_weeks(w, weeks_back) for w in weeks]
+    lines = valuation_lines(stock, cost, sorted(set(weeks) | set(priors)))
+    weekly = lines.groupBy("brand", "reporting_week").agg(F.sum("stock_value").cast(VALUE_TYPE).alias("value"))
+    return growth_rows_from_values(weekly, weeks, weeks_back)
+
+
 def completed_chunks(spark: SparkSession, table_path: str) -> set[_dt.date]:
     done = read_or_none(spark, f"{table_path}/_done")
     if done is None:
@@ -142,15 +141,25 @@ def backfill_growth_history(
     cost: DataFrame,
     table_path: str,
     weeks_back: int = 52,
-    chunk_weeks: int = 26,
+    chunk_weeks: int = 52,
     stop_after_chunks: int | None = None,
 ) -> int:
     """Writes the report of every history week; resumes after a stop.
 
-    Returns the number of chunks written by this call. ``stop_after_chunks``
-    ends the call early (as a stopped run would).
+    The weekly brand values are computed in one pass over the sources and
+    written to ``{table_path}/_weekly`` (one row per brand and week), which
+    also cuts the lineage; report weeks are then derived from that small
+    table chunk by chunk. A rerun reuses the weekly table once it is recorded
+    and skips recorded chunks. Returns the number of chunks written by this
+    call; ``stop_after_chunks`` ends the call early (as a stopped run would).
     """
-    weeks = history_weeks(stock, cost)
+    weekly_path = f"{table_path}/_weekly"
+    if read_or_none(spark, f"{table_path}/_weekly_done") is None:
+        # One row per brand and week: small at any data size, so one folder.
+        weekly_brand_values(stock, cost).write.mode("overwrite").parquet(weekly_path)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{table_path}/_weekly_done")
+    weekly = spark.read.parquet(weekly_path)
+    weeks = history_weeks(weekly)
     done = completed_chunks(spark, table_path)
     written = 0
     for i in range(0, len(weeks), chunk_weeks):
@@ -159,7 +168,7 @@ def backfill_growth_history(
             continue
         if stop_after_chunks is not None and written >= stop_after_chunks:
             break
-        rows = weekly_growth_rows(stock, cost, chunk, weeks_back)
+        rows = growth_rows_from_values(weekly, chunk, weeks_back).repartition("report_week")
         overwrite_partitions(rows, f"{table_path}/data", ["report_week"])
         spark.createDataFrame([(chunk[0], len(chunk))], "chunk_start date, weeks int").write.mode("append").parquet(
             f"{table_path}/_done"

@@ -41,3 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/stockledger/{name}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Points the context's checkpoint folder at the shared folder if unset.
+
+    ``DataFrame.checkpoint`` writes to the context's folder; it is taken from
+    ``spark.checkpoint.dir`` when the cluster sets it at start-up, and set
+    here from the session setting otherwise.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_dir(spark)
+    sc.setCheckpointDir(path)
+    return path
