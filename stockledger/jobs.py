@@ -65,11 +65,10 @@ def sku_left_join_job(spark: SparkSession, base_dir: str, month: str = "2026-03-
     stock columns. This is the raw pairing the month filter then narrows.
     """
     stock, cost = load(spark, base_dir)
-    c = cost.where((F.col("source") == 1) & (F.trunc("month_start_date", "month") == F.lit(month).cast("date")))
-    s = stock.where(F.col("source") == 1).select(
-        "sku", "brand", F.col("reporting_date").cast("date").alias("reporting_date"), "quantity"
+    return costing.sku_left_join(
+        stock.where(F.col("source") == 1),
+        cost.where((F.col("source") == 1) & (F.trunc("month_start_date", "month") == F.lit(month).cast("date"))),
     )
-    return c.select("sku", "month_start_date", "cost").join(s, "sku", "left")
 
 
 def costed_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
