@@ -389,12 +389,12 @@ def _out(spark: SparkSession, name: str) -> str:
 def publish_weekly_brand_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes weekly brand values as a table partitioned by ``reporting_week``.
 
-    A week holds one row per brand, so each week's rows go to one task and
-    one file.
+    A week holds one row per brand, so each week folder gets one small file.
     """
+    from stockledger.plans.storage import write_balanced
+
     path = _out(spark, "weekly_brand_valuation")
-    weekly = weekly_brand_valuation_job(spark, base_dir).repartition("reporting_week")
-    weekly.write.mode("overwrite").partitionBy("reporting_week").parquet(path)
+    write_balanced(weekly_brand_valuation_job(spark, base_dir), path, "reporting_week")
     return spark.read.parquet(path).select("brand", "reporting_week", "inventory_value")
 
 
@@ -403,7 +403,7 @@ def publish_costed_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from stockledger.plans.storage import write_balanced
 
     path = _out(spark, "costed_stock")
-    write_balanced(costed_stock_job(spark, base_dir), path, "reporting_week", ["source", "sku"])
+    write_balanced(costed_stock_job(spark, base_dir), path, "reporting_week")
     return spark.read.parquet(path).select(
         "source", "brand", "reporting_week", "sku", "year", "available_stock", "cost_date", "prod_cost"
     )

@@ -163,14 +163,14 @@ def load_clean(
     """
     if kind == "stock":
         clean, quarantine = stock_load_frames(sources)
-        part, order = "reporting_week", ["source", "sku", "reporting_date"]
+        part = "reporting_week"
     elif kind == "cost":
         clean, quarantine = cost_load_frames(sources)
-        part, order = "cost_month", ["source", "sku", "month_start_date"]
+        part = "cost_month"
     else:
         raise ValueError(f"unknown load kind: {kind}")
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    write_balanced(clean, clean_path, part, order)
+    write_balanced(clean, clean_path, part)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     clean_back = spark.read.parquet(clean_path)
     quarantine_back = spark.read.parquet(quarantine_path)

@@ -33,12 +33,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def write_balanced(df: DataFrame, path: str, partition_col: str, order_cols: list[str], mode: str = "overwrite") -> None:
-    """Writes ``df`` partitioned by ``partition_col`` with few, even files.
-
-    Rows are range-partitioned on the partition column and finer columns
-    first, so each task writes a contiguous slice into one or two partition
-    folders (files ~ tasks + partitions rather than tasks x partitions), and
-    a large partition value is spread over several tasks.
+def write_balanced(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+    """Writes ``df`` partitioned by ``partition_col`` in few, evenly sized files.
+
+    The ``rebalance`` hint clusters rows by the partition column in one
+    shuffle; adaptive execution then splits partitions that are too large
+    (a big week, a hot SKU or a run of identical rows is spread over several
+    tasks) and merges small ones, so each folder gets a few files of a
+    reasonable size, without a sampling pass over the input.
     """
-    df.repartitionByRange(partition_col, *order_cols).write.mode(mode).partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)

@@ -164,7 +164,9 @@ def stream_brand_week_value(
             .select("brand", "sku", "available_stock", "reporting_week", "prod_cost", "year")
             .distinct()
         )
-        lines.write.mode("overwrite").partitionBy("reporting_week").parquet(f"{lines_path}/batch_id={batch_id}")
+        lines.hint("rebalance", "reporting_week").write.mode("overwrite").partitionBy("reporting_week").parquet(
+            f"{lines_path}/batch_id={batch_id}"
+        )
         written = spark.read.parquet(f"{lines_path}/batch_id={batch_id}")
         weeks = [r.reporting_week for r in written.select("reporting_week").distinct().collect()]
         if not weeks:
