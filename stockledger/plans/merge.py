@@ -11,6 +11,9 @@ latest landing time, number of stored copies). Merging a batch:
    swaps them into the table with a dynamic partition overwrite;
 4. records the batch id, so running the same batch again is a no-op.
 
+Each step can be repeated after a failure without counting a batch twice
+(see :func:`merge_batch`).
+
 A key seen again in a later batch keeps one row: only its aggregates move.
 """
 
@@ -72,21 +75,41 @@ def merged_batch_ids(spark: SparkSession, table_path: str) -> set[str]:
     return {r.batch_id for r in done.select("batch_id").distinct().collect()}
 
 
+def _staged_batch(spark: SparkSession, table_path: str) -> str | None:
+    staged = read_or_none(spark, f"{table_path}/_staged")
+    if staged is None:
+        return None
+    rows = staged.collect()
+    return rows[0].batch_id if rows else None
+
+
 def merge_batch(spark: SparkSession, table_path: str, spec: MergeSpec, batch: DataFrame, batch_id: str) -> bool:
-    """Merges ``batch`` into the table at ``table_path``; False if already merged."""
+    """Merges ``batch`` into the table at ``table_path``; False if already merged.
+
+    Steps, each safe to repeat after a failure: (1) the combined content of
+    the touched partitions is written to ``_staging`` and ``_staged`` records
+    which batch it holds; (2) the staged partitions replace the table's; (3)
+    ``_batches`` records the batch. A rerun after a failure in (2) or (3)
+    finds the batch staged and repeats (2) from the staged rows rather than
+    combining the batch with a table that may already contain it.
+    """
     if batch_id in merged_batch_ids(spark, table_path):
         return False
-    group = list(spec.keys) + [spec.partition]
-    incoming = batch.groupBy(*group).agg(*_batch_aggregates(spec))
-    current = read_or_none(spark, f"{table_path}/data")
-    if current is not None:
-        touched = incoming.select(spec.partition).distinct()
-        existing = current.join(touched, spec.partition, "left_semi").select(*incoming.columns)
-        combined = existing.unionByName(incoming).groupBy(*group).agg(*_combine_aggregates(spec))
-    else:
-        combined = incoming
     staging = f"{table_path}/_staging"
-    combined.write.mode("overwrite").parquet(staging)
+    if _staged_batch(spark, table_path) != batch_id:
+        group = list(spec.keys) + [spec.partition]
+        incoming = batch.groupBy(*group).agg(*_batch_aggregates(spec))
+        current = read_or_none(spark, f"{table_path}/data")
+        if current is not None:
+            touched = incoming.select(spec.partition).distinct()
+            existing = current.join(touched, spec.partition, "left_semi").select(*incoming.columns)
+            combined = existing.unionByName(incoming).groupBy(*group).agg(*_combine_aggregates(spec))
+        else:
+            combined = incoming
+        combined.write.mode("overwrite").parquet(staging)
+        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
+            f"{table_path}/_staged"
+        )
     overwrite_partitions(spark.read.parquet(staging), f"{table_path}/data", [spec.partition])
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table_path}/_batches")
     return True

@@ -102,3 +102,48 @@ def test_rounded_report_rounds_values(tables):
     rows = {r.brand: r for r in growth.rounded_report(stock, cost, "2024-07-31", 52).collect() if r.brand}
     assert float(rows["plain"]["On Current Week"]) == 150.0
     assert float(rows["edges"]["p/Y this week"]) == 20.0
+
+
+def _growth_by_brand(rows):
+    return {(r.brand, r.is_total): r.pw_py_percent for r in rows}
+
+
+def test_growth_ignores_source_order_and_cost_scale(spark):
+    from stockledger.sources import scan_product_cost as spc
+    from stockledger.sources import scan_weekly_stock as sws
+    from pyspark.sql import functions as F
+
+    src = fixture_sources(spark)
+    base = growth.growth_summary(sws(src), spc(src), "2024-07-31").collect()
+    flipped = list(reversed(src))
+    swapped = growth.growth_summary(sws(flipped), spc(flipped), "2024-07-31").collect()
+    assert sorted(map(tuple, base), key=repr) == sorted(map(tuple, swapped), key=repr)
+    scaled_cost = spc(src).withColumn("cost", (F.col("cost") * 3).cast("decimal(12,2)"))
+    scaled = growth.growth_summary(sws(src), scaled_cost, "2024-07-31").collect()
+    a, b = _growth_by_brand(base), _growth_by_brand(scaled)
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], abs=1e-12)
+
+
+def test_growth_ignores_stock_outside_both_weeks(spark, tables):
+    stock, cost = tables
+    extra = spark.createDataFrame(
+        [(1, "plain", "A1", None, None, None), (2, "other", "Z9", None, None, None)], stock.schema
+    ).selectExpr("source", "brand", "sku", "TIMESTAMP_NTZ'2024-08-06 00:00:00' AS reporting_date",
+                 "CAST(7 AS DECIMAL(12,2)) AS quantity", "loaded_at")
+    a = growth.growth_summary(stock, cost, "2024-07-31").collect()
+    b = growth.growth_summary(stock.unionByName(extra), cost, "2024-07-31").collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_default_report_date_is_today(tables):
+    import datetime as dt
+
+    from stockledger.functions.calendar import as_of_week
+
+    stock, cost = tables
+    today = dt.date.today()
+    assert as_of_week(None) == today - dt.timedelta(days=today.weekday())
+    # The fixture has no stock in the current week, so today's report is empty.
+    assert growth.growth_summary(stock, cost).count() == 0

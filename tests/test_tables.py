@@ -115,3 +115,21 @@ def test_backfill_resumes_without_loss_or_repeats(spark, small, out_dir, tmp_pat
         got = resumed.where(F.col("report_week") == F.lit(week)).drop("report_week")
         assert len(got.collect()) == len(one)
         assert _bag(got) == sorted((tuple(r) for r in one), key=repr)
+
+
+def test_merge_rerun_after_failure_before_recording(spark, small, out_dir):
+    """A merge that swapped its partitions in but did not record the batch
+    (as if the job died there) is finished by a rerun without double counting."""
+    from stockledger.plans import merge as M
+
+    _, stock, _ = small
+    rows = stock.where(F.col("sku").isNotNull() & F.col("reporting_date").isNotNull()).withColumn(
+        "reporting_week", week_start("reporting_date")
+    )
+    assert merge_batch(spark, out_dir, STOCK_MERGE, rows, "a")
+    before = _bag(read_merged(spark, out_dir))
+    # Simulate the failure: forget the record of batch "a" (staging still holds it).
+    spark.createDataFrame([("other",)], "batch_id string").write.mode("overwrite").parquet(out_dir + "/_batches")
+    assert "a" not in M.merged_batch_ids(spark, out_dir)
+    assert merge_batch(spark, out_dir, STOCK_MERGE, rows, "a")
+    assert _bag(read_merged(spark, out_dir)) == before
