@@ -53,6 +53,15 @@ def shift_weeks(week: _dt.date, weeks: int) -> _dt.date:
     return week - _dt.timedelta(days=DAYS_PER_WEEK * int(weeks))
 
 
+def midnight(day: _dt.date) -> Column:
+    """Midnight of ``day`` as a timestamp without zone.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def week_range(col: Column | str, week: _dt.date) -> Column:
     """True when ``col`` falls in the seven days starting ``week``.
 
@@ -61,9 +70,8 @@ def week_range(col: Column | str, week: _dt.date) -> Column:
     (a function of the column is not pushed to the scan).
     """
     c = F.col(col) if isinstance(col, str) else col
-    start = _dt.datetime.combine(week, _dt.time())
-    end = start + _dt.timedelta(days=DAYS_PER_WEEK)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    end = week + _dt.timedelta(days=DAYS_PER_WEEK)
+    return (c >= midnight(week)) & (c < midnight(end))
 
 
 def months_of_weeks(weeks: list[_dt.date]) -> list[_dt.date]:
@@ -106,7 +114,5 @@ def weeks_filter(col: Column | str, weeks: list[_dt.date]) -> Column:
     spans = _merge_spans([(w, w + _dt.timedelta(days=DAYS_PER_WEEK)) for w in weeks])
     cond = F.lit(False)
     for lo, hi in spans:
-        start = _dt.datetime.combine(lo, _dt.time())
-        end = _dt.datetime.combine(hi, _dt.time())
-        cond = cond | ((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+        cond = cond | ((c >= midnight(lo)) & (c < midnight(hi)))
     return cond

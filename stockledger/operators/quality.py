@@ -111,7 +111,9 @@ def duplicate_snapshots(stock: DataFrame) -> DataFrame:
 
 def late_snapshots(stock: DataFrame, max_delay_days: int = 7) -> DataFrame:
     """Stock rows that landed more than ``max_delay_days`` after their count."""
-    delay_s = F.unix_timestamp("loaded_at") - F.unix_timestamp("reporting_date")
+    # Timestamps without zone: the difference is taken on the wall-clock
+    # values, so no time zone or daylight-saving change can alter it.
+    delay_s = F.timestamp_diff("SECOND", F.col("reporting_date"), F.col("loaded_at"))
     return stock.where(
         F.col("reporting_date").isNotNull() & (delay_s > F.lit(max_delay_days * 86400))
     ).select(
