@@ -200,6 +200,12 @@ def latest_snapshot_growth_job(spark: SparkSession, base_dir: str, as_of=REPORT_
     return growth.latest_snapshot_growth(stock, cost, as_of, YEAR_WEEKS)
 
 
+def brand_key_growth_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The growth summary with brand spellings merged by normalized key."""
+    stock, cost = load(spark, base_dir)
+    return growth.brand_key_growth(stock, cost, as_of, YEAR_WEEKS)
+
+
 # --- current-week breakdowns ---------------------------------------------------
 
 

@@ -277,3 +277,33 @@ def latest_snapshot_growth(stock: DataFrame, cost: DataFrame, as_of=None, weeks_
     )
     valued = rows.select("brand", "reporting_week", (F.col("quantity") * F.col("cost")).alias("stock_value"))
     return with_total(per_brand_periods(valued, current, prior))
+
+
+def with_brand_keys(stock: DataFrame) -> DataFrame:
+    """Stock rows with ``brand`` replaced by its normalized key.
+
+    Keys are computed once per distinct stored spelling (an aggregation, then
+    the normalization UDF on those few strings) and joined back; adaptive
+    execution broadcasts the spelling table when its measured size allows,
+    and otherwise splits a large brand's partitions. NULL brands stay NULL.
+    """
+    from stockledger.functions.text import brand_key
+
+    spellings = stock.where(F.col("brand").isNotNull()).select("brand").distinct()
+    keys = spellings.select(F.col("brand").alias("_spelling"), brand_key("brand").alias("_key"))
+    joined = stock.join(keys, stock["brand"] == keys["_spelling"], "left")
+    return joined.withColumn("brand", F.col("_key")).drop("_spelling", "_key")
+
+
+def brand_key_growth(stock: DataFrame, cost: DataFrame, as_of=None, weeks_back: int = 52) -> DataFrame:
+    """The growth summary with brand spellings merged by their normalized key.
+
+    Spellings that differ only in case, surrounding white space or Unicode
+    form count as one brand, reported under the key (trimmed, NFC, lower
+    case). All other rules are those of :func:`growth_summary`.
+    """
+    from stockledger.functions.calendar import weeks_filter
+
+    current, prior = report_weeks(as_of, weeks_back)
+    in_weeks = stock.where(weeks_filter("reporting_date", [current, prior]))
+    return growth_summary(with_brand_keys(in_weeks), cost, as_of, weeks_back)

@@ -22,13 +22,18 @@ def _div0(a: str, b: str) -> str:
     )
 
 
-# Typed, source-tagged rows of both sources and their month-aligned costing.
-TYPED_TABLES_SQL = """
+def _typed_tables(brand: str = "brand") -> str:
+    """Typed, source-tagged rows of both sources and their month-aligned costing."""
+    return TYPED_TABLES_TEMPLATE.replace("{brand}", brand)
+
+
+TYPED_TABLES_TEMPLATE = """
 stock AS (
-    SELECT 1 AS source, brand, sku, CAST(reporting_date AS TIMESTAMP) AS reporting_date, quantity, loaded_at
+    SELECT 1 AS source, {brand} AS brand, sku, CAST(reporting_date AS TIMESTAMP) AS reporting_date, quantity,
+           loaded_at
     FROM brand1_weekly_stock
     UNION ALL
-    SELECT 2, brand, sku, CAST(reporting_date AS TIMESTAMP), quantity, loaded_at FROM brand2_weekly_stock
+    SELECT 2, {brand}, sku, CAST(reporting_date AS TIMESTAMP), quantity, loaded_at FROM brand2_weekly_stock
 ),
 cost AS (
     SELECT 1 AS source, sku, CAST(month_start_date AS DATE) AS month_start_date, cost, loaded_at
@@ -55,10 +60,12 @@ valued AS (
 )
 """
 
+TYPED_TABLES_SQL = _typed_tables()
+
 
-def _growth(prior_week: str) -> str:
+def _growth(prior_week: str, tables: str | None = None) -> str:
     return f"""
-WITH {TYPED_TABLES_SQL},
+WITH {tables or TYPED_TABLES_SQL},
 pw_stock AS (
     SELECT brand, SUM(stock_value) AS inventory_pw_value FROM valued
     WHERE reporting_week = {CURRENT_WEEK} GROUP BY brand
@@ -587,3 +594,7 @@ FROM cmp GROUP BY report_week
 STREAM_COSTED_STOCK_SQL = COSTED_STOCK_SQL
 STREAM_STOCK_VALIDATION_SQL = STOCK_QUARANTINE_SQL
 STREAM_BRAND_WEEK_VALUE_SQL = WEEKLY_BRAND_VALUATION_SQL
+
+
+# Brand spellings merged by key: trimmed, NFC-normalized, lower-cased.
+BRAND_KEY_GROWTH_SQL = _growth(PRIOR_YEAR_WEEK, _typed_tables("lower(nfc_normalize(trim(brand)))"))

@@ -11,6 +11,7 @@ from tests.compare import assert_same_bag, duckdb_rows
 PAIRS = {
     "stock_growth": (jobs.stock_growth_job, R.STOCK_GROWTH_SQL),
     "growth_summary": (jobs.growth_summary_job, R.GROWTH_SUMMARY_SQL),
+    "brand_key_growth": (jobs.brand_key_growth_job, R.BRAND_KEY_GROWTH_SQL),
     "grand_total": (jobs.grand_total_job, R.GRAND_TOTAL_SQL),
     "rounded_report": (jobs.rounded_report_job, R.ROUNDED_REPORT_SQL),
     "week_over_week_growth": (jobs.week_over_week_growth_job, R.WEEK_OVER_WEEK_GROWTH_SQL),
