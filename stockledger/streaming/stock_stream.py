@@ -1,7 +1,7 @@
 """Costing, validating and valuing stock snapshots as they land.
 
 Stock tables are read as file streams (new files in a landing folder become
-new micro-batches, oldest first); cost tables are reference data read whole
+new micro-batches, oldest first); cost tables are lookup data read whole
 for every micro-batch, so a cost landed since the last batch is used at once.
 Each query keeps its progress in a checkpoint folder, and every sink is
 exactly-once: the file sink commits through its own log, and the

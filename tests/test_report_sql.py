@@ -5,7 +5,7 @@ import os
 import pytest
 
 from stockledger import jobs
-from stockledger.operators import reference_sql as R
+from stockledger.operators import report_sql as R
 from tests.compare import assert_same_bag, duckdb_rows
 
 PAIRS = {
