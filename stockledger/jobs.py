@@ -298,6 +298,12 @@ def carried_cost_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return valuation.brand_week_value(lines)
 
 
+def restatement_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per brand and week, how much restated counts and costs move the value."""
+    stock, cost = load(spark, base_dir)
+    return snapshots.restatement_impact(stock, cost)
+
+
 def latest_weekly_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One latest count per source, SKU and week."""
     return snapshots.latest_weekly_snapshot(load(spark, base_dir)[0])

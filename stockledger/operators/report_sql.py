@@ -598,3 +598,35 @@ STREAM_BRAND_WEEK_VALUE_SQL = WEEKLY_BRAND_VALUATION_SQL
 
 # Brand spellings merged by key: trimmed, NFC-normalized, lower-cased.
 BRAND_KEY_GROWTH_SQL = _growth(PRIOR_YEAR_WEEK, _typed_tables("lower(nfc_normalize(trim(brand)))"))
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+reported AS (SELECT brand, reporting_week, SUM(stock_value) AS v FROM valued GROUP BY brand, reporting_week),
+s AS (SELECT *, CAST(date_trunc('week', CAST(reporting_date AS DATE)) AS DATE) AS reporting_week FROM stock
+      WHERE sku IS NOT NULL AND reporting_date IS NOT NULL),
+snap AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY source, sku, reporting_week
+                                     ORDER BY reporting_date DESC, loaded_at DESC, quantity DESC NULLS LAST,
+                                              brand ASC NULLS LAST) AS rn
+        FROM s) x WHERE rn = 1
+),
+c AS (
+    SELECT * FROM (
+        SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS m, cost,
+               ROW_NUMBER() OVER (PARTITION BY source, sku, date_trunc('month', month_start_date)
+                                  ORDER BY loaded_at DESC, cost DESC NULLS LAST) AS rn
+        FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL) y WHERE rn = 1
+),
+latest AS (
+    SELECT snap.brand, snap.reporting_week, SUM(snap.quantity * c.cost) AS v
+    FROM snap JOIN c ON snap.source = c.source AND snap.sku = c.sku
+     AND CAST(date_trunc('month', CAST(snap.reporting_date AS DATE)) AS DATE) = c.m
+    GROUP BY snap.brand, snap.reporting_week
+)
+SELECT COALESCE(r.brand, l.brand) AS brand, COALESCE(r.reporting_week, l.reporting_week) AS reporting_week,
+       CAST(r.v AS DECIMAL(35,4)) AS reported_value, CAST(l.v AS DECIMAL(35,4)) AS latest_value,
+       CAST(r.v - l.v AS DECIMAL(35,4)) AS restatement_effect
+FROM reported r FULL OUTER JOIN latest l
+  ON r.brand IS NOT DISTINCT FROM l.brand AND r.reporting_week = l.reporting_week
+"""

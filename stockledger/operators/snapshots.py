@@ -117,3 +117,40 @@ def carried_cost_rows(stock: DataFrame, cost: DataFrame, keep_source: bool = Fal
 
 def month_of(col: str) -> F.Column:
     return month_start(col)
+
+
+def latest_resolved_rows(stock: DataFrame, cost: DataFrame) -> DataFrame:
+    """Latest counts priced at the latest cost of their month: ``brand,
+    reporting_week, stock_value`` (counts without such a cost vanish)."""
+    snaps = latest_weekly_snapshot(stock).withColumn("cost_month", month_start("reporting_date"))
+    rows = snaps.join(latest_monthly_cost(cost), ["source", "sku", "cost_month"], "inner")
+    return rows.select("brand", "reporting_week", (F.col("quantity") * F.col("cost")).alias("stock_value"))
+
+
+def restatement_impact(stock: DataFrame, cost: DataFrame) -> DataFrame:
+    """Per brand and week: reported value minus the value after resolving restatements.
+
+    ``reported_value`` adds all distinct valuation lines (the report's rule);
+    ``latest_value`` prices one latest count per SKU-week at one latest cost
+    per SKU-month. ``restatement_effect`` is their difference (NULL when
+    either is NULL). One row per brand and week present in either; both
+    inputs are one row per brand and week, so the full outer join is small.
+    """
+    from stockledger.operators.valuation import VALUE_TYPE, brand_week_value, valuation_lines
+
+    reported = brand_week_value(valuation_lines(stock, cost)).select(
+        F.col("brand").alias("_rb"), F.col("reporting_week").alias("_rw"), F.col("inventory_value").alias("reported_value")
+    )
+    latest = latest_resolved_rows(stock, cost).groupBy("brand", "reporting_week").agg(
+        F.sum("stock_value").cast(VALUE_TYPE).alias("latest_value")
+    )
+    cond = F.col("_rb").eqNullSafe(F.col("brand")) & (F.col("_rw") == F.col("reporting_week"))
+    joined = reported.join(latest, cond, "full_outer")
+    in_reported = F.col("_rw").isNotNull()
+    return joined.select(
+        F.when(in_reported, F.col("_rb")).otherwise(F.col("brand")).alias("brand"),
+        F.coalesce("_rw", "reporting_week").alias("reporting_week"),
+        "reported_value",
+        "latest_value",
+        (F.col("reported_value") - F.col("latest_value")).cast(VALUE_TYPE).alias("restatement_effect"),
+    )

@@ -46,6 +46,7 @@ PAIRS = {
     "brand_month_end_value": (jobs.brand_month_end_value_job, R.BRAND_MONTH_END_VALUE_SQL),
     "carried_cost_valuation": (jobs.carried_cost_valuation_job, R.CARRIED_COST_VALUATION_SQL),
     "latest_weekly_snapshot": (jobs.latest_weekly_snapshot_job, R.LATEST_WEEKLY_SNAPSHOT_SQL),
+    "restatement_impact": (jobs.restatement_impact_job, R.RESTATEMENT_IMPACT_SQL),
     "uncosted_stock": (jobs.uncosted_stock_job, R.UNCOSTED_STOCK_SQL),
     "unmatched_costs": (jobs.unmatched_costs_job, R.UNMATCHED_COSTS_SQL),
     "cost_coverage_by_month": (jobs.cost_coverage_by_month_job, R.COST_COVERAGE_BY_MONTH_SQL),
