@@ -1,8 +1,9 @@
 """Approximate answers that stay cheap over the whole history.
 
-* Distinct SKU counts use mergeable HLL sketches. At the configured size a
-  sketch's relative standard error is about 0.4%, and a sketch that has seen
-  few values holds them as an exact list, so small counts come out exact.
+* Distinct SKU counts use mergeable HLL sketches. At 2^14 buckets (16 KB per
+  group) a sketch's relative standard error is about 0.8%, so a 5% error is
+  about six standard errors away; a sketch that has seen few values holds them
+  as an exact list, so small counts come out exact.
 * Quantiles use Spark's Greenwald-Khanna summaries with a bounded rank error.
 * Heavy hitters are found from a sample and then counted exactly: the sample
   proposes candidates, and since a candidate must hold a minimum share of the
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_K = 16
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 

@@ -31,8 +31,9 @@ def test_heavy_skus_bounds(spark, data_dir, scale):
         assert row.est_share == pytest.approx(row.est_rows / totals[key[0]])
 
 
-def test_approx_sku_counts_within_bounds(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_sku_counts_within_bounds(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
     exact = {(r.brand, r.reporting_week): r.sku_count for r in jobs.brand_sku_count_by_week_job(spark, base).collect()}
     approx = {(r.brand, r.reporting_week): r.approx_sku_count for r in jobs.approx_sku_count_by_brand_week_job(spark, base).collect()}
     assert set(approx) == set(exact)
