@@ -42,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing BASE_DIR: {args.job}")
     from pyspark.sql import SparkSession
 
+    from stockledger.session import apply_recommended_conf
+
     spark = SparkSession.builder.appName(f"stockledger-{args.job}").getOrCreate()
+    apply_recommended_conf(spark)
     fn = table[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:

@@ -6,14 +6,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the valuation is written for: adaptive execution re-plans joins and
-# partition counts from measured sizes and splits skewed join partitions;
-# timestamps are stored without zone, so the session zone only affects
-# conversions at the edges.
+# Settings the valuation is written for. Adaptive execution re-plans joins
+# from measured sizes (a side under the broadcast threshold is broadcast, the
+# rest sort-merge joined), sizes shuffle partitions from the data, and splits
+# skewed join partitions such as a hot SKU's; table writes rely on it to
+# rebalance partitioned output. 256 MB scan splits and shuffle partitions keep
+# tasks well inside executor memory at any data size. Timestamps are stored
+# without zone, so the session zone only affects conversions at the edges.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
