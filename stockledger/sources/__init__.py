@@ -5,6 +5,7 @@ from stockledger.sources.tables import (
     STOCK_COLUMNS,
     Source,
     cost_table_path,
+    read_clean_tables,
     read_sources,
     scan_product_cost,
     scan_weekly_stock,
@@ -18,6 +19,7 @@ __all__ = [
     "STOCK_COLUMNS",
     "Source",
     "cost_table_path",
+    "read_clean_tables",
     "read_sources",
     "scan_product_cost",
     "scan_weekly_stock",

@@ -125,3 +125,19 @@ def scan_weekly_stock(sources: list[Source], strict: bool = True) -> DataFrame:
 def scan_product_cost(sources: list[Source], strict: bool = True) -> DataFrame:
     """Typed cost rows of all sources, stacked (no shuffle, repeats kept)."""
     return _union([typed_cost(s.cost, s.source_id, strict) for s in sources])
+
+
+def read_clean_tables(spark: SparkSession, stock_path: str, cost_path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed stock and cost rows from the tables a clean load wrote.
+
+    The rows are already validated and typed, and the tables are partitioned
+    by ``reporting_week`` and ``cost_month``; the valuation filters those
+    columns, so a report over a few weeks reads only their folders.
+    """
+    stock = spark.read.parquet(stock_path).select(
+        "source", "brand", "sku", "reporting_date", "quantity", "loaded_at", "reporting_week"
+    )
+    cost = spark.read.parquet(cost_path).select(
+        "source", "sku", "month_start_date", "cost", "loaded_at", "cost_month"
+    )
+    return stock, cost

@@ -39,8 +39,11 @@ def test_costing_joins_on_source_sku_and_month(spark, base):
 
 def test_report_over_clean_tables_prunes_partitions(spark, base, tmp_path):
     src = read_sources(spark, base)
-    stock_clean, _ = load_clean(spark, src, str(tmp_path / "stock"), "stock")
-    cost_clean, _ = load_clean(spark, src, str(tmp_path / "cost"), "cost")
+    from stockledger.sources import read_clean_tables
+
+    load_clean(spark, src, str(tmp_path / "stock"), "stock")
+    load_clean(spark, src, str(tmp_path / "cost"), "cost")
+    stock_clean, cost_clean = read_clean_tables(spark, str(tmp_path / "stock/clean"), str(tmp_path / "cost/clean"))
     df = growth_summary(stock_clean, cost_clean, "2026-04-01")
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
