@@ -115,8 +115,6 @@ def carried_cost_rows(stock: DataFrame, cost: DataFrame, keep_source: bool = Fal
     )
 
 
-def month_of(col: str) -> F.Column:
-    return month_start(col)
 
 
 def latest_resolved_rows(stock: DataFrame, cost: DataFrame) -> DataFrame:
