@@ -5,7 +5,9 @@ Every job takes ``(spark, base_dir)``: ``base_dir`` holds the stock table
 source (sources 1 and 2 by default). Jobs tied to a report week take
 ``as_of``; the scheduled report runs for :data:`REPORT_AS_OF`.
 
-All jobs are lazy except where noted; the caller triggers the action.
+Jobs are lazy except where noted (the ABC classes checkpoint once, heavy-SKU
+detection counts rows to size its sample, and the table and streaming jobs
+write their tables); the caller triggers the final action.
 """
 
 from __future__ import annotations
@@ -226,7 +228,11 @@ def top_skus_by_value_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF
 
 
 def abc_classification_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """A/B/C class of each brand's SKUs by cumulative value share."""
+    """A/B/C class of each brand's SKUs by cumulative value share.
+
+    Runs one job when called: the range-sliced SKU values are checkpointed
+    before the running totals are offset (see ``ranking.running_sum``).
+    """
     return ranking.abc_classes(_current_lines(spark, base_dir, as_of))
 
 
