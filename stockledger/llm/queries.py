@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.decontaminate import find_benchmark
+from stockledger.llm.pages import extract_text
 from stockledger.llm.pieces import Pieces, decode_documents, encode_documents, model_path
 from stockledger.llm.quality import learn_quality, score_quality
 from stockledger.llm.rows import id_and_text, read_table
 from stockledger.llm.secrets import RULES, scan_secrets
 from stockledger.llm.simhash import near_duplicate_groups
+from stockledger.llm.syncmers import fingerprint_edits
+from stockledger.llm.token_files import Encoder, read_token_files, tokenizer_path, write_token_files
+from stockledger.llm.urls import filter_urls, path_of
 from stockledger.session import new_run_dir
 
 
@@ -61,3 +69,40 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = Pieces.read(model_path())
     encoded = encode_documents(read_table(spark, base_dir, "documents"), pieces)
     return decode_documents(encoded, pieces).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Syncmer fingerprints of every document and of an edited version of it."""
+    return fingerprint_edits(read_table(spark, base_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to keep, by their address.
+
+    A page whose path ends in a document's number shows that document and
+    takes its label: bad if of low quality or toxic. Other pages have none.
+    """
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(path_of("url"), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    shown = pages.select("page_id", number.try_cast("bigint").alias("doc_id"))
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, base_dir, "labels").select("doc_id", bad.alias("bad"))
+    return filter_urls(pages, shown.join(labels, "doc_id").select("page_id", "bad"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the main text of every web page."""
+    return extract_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all documents' token ids to files and describes each document as read back from them."""
+    path = new_run_dir(spark, "token_files")
+    coder = write_token_files(read_table(spark, base_dir, "documents"), Encoder(tokenizer_path()), path)
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(np.asarray(x.values, "<u4").tobytes()) for x in ids], pa.int64())
+
+    read = read_token_files(spark, path, coder)
+    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.session import new_run_dir
@@ -32,3 +32,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_next(df: DataFrame, range_column: str, order: list[str], columns: list[str]) -> DataFrame:
+    """``df`` with ``next``, a struct of ``columns`` of the row that follows in ``order``; after the last comes the first.
+
+    ``range_column`` numbers consecutive ranges of the order, small enough for
+    a task each. They are put in order separately; the first row of each range
+    also goes to the range before it, to follow that one's last.
+    """
+    # One row per range: few enough for one task.
+    heads = df.groupBy(range_column).agg(F.min(F.struct(*order)).alias("_head"))
+    before, last = Window.orderBy(range_column), Window.orderBy(F.desc(range_column))
+    heads = heads.select("_head", F.coalesce(F.lag(range_column).over(before), F.first(range_column).over(last)).alias("_before"))
+    same = F.lit(True)
+    for c in order:
+        same &= F.col(c).eqNullSafe(F.col("_head")[c])
+    copies = df.join(heads, same).withColumn(range_column, F.col("_before")).select(*df.columns, F.lit(True).alias("_copy"))
+    rows = df.withColumn("_copy", F.lit(False)).unionByName(copies)
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy(range_column).orderBy("_copy", *order))
+    return rows.withColumn("next", following).where(~F.col("_copy")).drop("_copy")
