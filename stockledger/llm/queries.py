@@ -13,6 +13,7 @@ from stockledger.llm.decontaminate import find_benchmark
 from stockledger.llm.pages import extract_text
 from stockledger.llm.pieces import Pieces, decode_documents, encode_documents, model_path
 from stockledger.llm.quality import learn_quality, score_quality
+from stockledger.llm.repeats import remove_repeats
 from stockledger.llm.rows import id_and_text, read_table
 from stockledger.llm.secrets import RULES, scan_secrets
 from stockledger.llm.simhash import near_duplicate_groups
@@ -106,3 +107,15 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
     read = read_token_files(spark, path, coder)
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that occur earlier in the corpus."""
+    found = remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
