@@ -34,21 +34,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_next(df: DataFrame, range_column: str, order: list[str], columns: list[str]) -> DataFrame:
-    """``df`` with ``next``, a struct of ``columns`` of the row that follows in ``order``; after the last comes the first.
+def with_range_heads(df: DataFrame, range_column: str, order: list[str]) -> DataFrame:
+    """``df`` with the first row of each range repeated in the range before it, marked by ``_copy``.
 
-    ``range_column`` numbers consecutive ranges of the order, small enough for
-    a task each. They are put in order separately; the first row of each range
-    also goes to the range before it, to follow that one's last.
+    ``range_column`` numbers consecutive ranges of ``order``, small enough for
+    a task each; the last range comes before the first. Feeds :func:`with_next`.
     """
-    # One row per range: few enough for one task.
+    # One row per range: few enough for one task and for a broadcast.
     heads = df.groupBy(range_column).agg(F.min(F.struct(*order)).alias("_head"))
     before, last = Window.orderBy(range_column), Window.orderBy(F.desc(range_column))
     heads = heads.select("_head", F.coalesce(F.lag(range_column).over(before), F.first(range_column).over(last)).alias("_before"))
     same = F.lit(True)
     for c in order:
         same &= F.col(c).eqNullSafe(F.col("_head")[c])
-    copies = df.join(heads, same).withColumn(range_column, F.col("_before")).select(*df.columns, F.lit(True).alias("_copy"))
-    rows = df.withColumn("_copy", F.lit(False)).unionByName(copies)
+    copies = df.join(F.broadcast(heads), same).withColumn(range_column, F.col("_before")).select(*df.columns, F.lit(True).alias("_copy"))
+    return df.withColumn("_copy", F.lit(False)).unionByName(copies)
+
+
+def with_next(rows: DataFrame, range_column: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Rows with ``next``, a struct of ``columns`` of the row that follows in ``order``; after the last comes the first.
+
+    ``rows`` come from :func:`with_range_heads`: ranges are put in order
+    separately, and a range's last row is followed by the copy it holds.
+    """
     following = F.lead(F.struct(*columns)).over(Window.partitionBy(range_column).orderBy("_copy", *order))
     return rows.withColumn("next", following).where(~F.col("_copy")).drop("_copy")

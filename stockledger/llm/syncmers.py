@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.rows import id_and_text, with_next
+from stockledger.llm.rows import id_and_text, with_next, with_range_heads
 
 TOKENS = 4
 FINGERPRINT_SIZE = 64
@@ -70,7 +70,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     near_next``. A null text is an empty one; a lone document follows itself.
     """
     docs = id_and_text(docs)
-    df = with_next(with_fingerprint(docs.withColumn("range", id_range(docs)), "text", "f"), "range", ["doc_id"], ["text", "f"])
+    rows = with_range_heads(docs.withColumn("range", id_range(docs)), "range", ["doc_id"])
+    df = with_next(with_fingerprint(rows, "text", "f"), "range", ["doc_id"], ["text", "f"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), F.coalesce(F.substring("next.text", F.lit(1), half), F.lit("")))
     df = df.select("doc_id", F.length("text").cast("long").alias("n_chars"), "f", F.col("next.f").alias("next_f"), edited.alias("edited"))
