@@ -34,8 +34,8 @@ _SEEDS = LENGTH - SEED + 1
 _BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 # Seeds with more different surroundings than this are compared string by string instead of in one task.
-LARGEST_GROUP = 20_000
-_SORTED_ROWS = 20_000
+LARGEST_GROUP = 5_000
+_SORTED_ROWS = 10_000
 
 
 def seeds_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +130,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(often, "seed").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
     wanted = written(wanted, "seeds_by_document")
     places = docs.join(wanted, "doc_id").select("doc_id", F.explode(surroundings("text", "seeds")).alias("s")).select("doc_id", "s.*")
-    places = written(places, "surroundings")
+    # Neighbouring surroundings overlap, which this compression finds.
+    places = written(places, "surroundings", compression="zstd")
 
     # Equal surroundings: all but the earliest go as a whole, and only that one is compared further.
     place = F.struct("doc_id", "start")

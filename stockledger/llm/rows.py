@@ -22,15 +22,23 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Cuts the lineage: a lost executor costs the tasks of the running stage,
-    not the steps before this table, and Python steps above it run once.
+    not the steps before this table, and Python steps above it run once. The
+    shuffle files of the write go when it ends, since nothing reads them again.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    path, before = new_run_dir(spark, name), spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

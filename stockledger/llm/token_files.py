@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockledger.llm.rows import id_and_text
+from stockledger.llm.rows import id_and_text, written
 
 END_ID = 1
 BLOCK_IDS = 1 << 18
@@ -30,7 +30,9 @@ _SCALE = 20
 _LOW = np.uint64(1 << 31)
 _HEAD = struct.Struct("<4sIIII")
 _MAGIC = b"rIDs"
-_KNOWN_WORDS = 1 << 20
+# Distinct words a task remembers, and texts it splits at a time.
+_KNOWN_WORDS = 1 << 19
+_TEXTS = 64
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, data binary"
 
 
@@ -49,6 +51,7 @@ class Encoder:
         return {"source": self.source}
 
     def __setstate__(self, state):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.source, self.known = state["source"], {}
         self.tokenizer = Tokenizer.from_str(self.source)
 
@@ -62,7 +65,7 @@ class Encoder:
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
         new = list({w for words in split for w in words}.difference(self.known))
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[w] = np.array(e.ids, "<u4").tobytes()
         end = END_ID.to_bytes(4, "little")
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4") for words in split]
@@ -120,57 +123,67 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def count_ids(docs: DataFrame, encoder: Broadcast) -> np.ndarray:
-    """How often each id of the vocabulary occurs in all documents."""
+def count_ids(raw: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` ids occurs in blocks of plain ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(encoder.value.size, np.int64)
+        total = np.zeros(size, np.int64)
         for b in batches:
-            if b.num_rows:
-                total += np.bincount(np.concatenate(encoder.value.ids(b.column("text").to_pylist())), minlength=len(total))
+            for data in b.column("data"):
+                total += np.bincount(np.frombuffer(data.as_buffer(), "<u4"), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    counts = np.zeros(encoder.value.size, np.int64)
-    for r in docs.select("text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    counts = np.zeros(size, np.int64)
+    # At most one row per id of the vocabulary.
+    for r in raw.select("data").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r.id] = r.n
     return counts
 
 
-def write_token_files(docs: DataFrame, encoder: Encoder, path: str) -> Broadcast:
-    """Writes the ids of every row of ``docs(doc_id, text)`` to ``path``; returns the coder that reads them.
-
-    Null texts are empty; an empty text has the end id alone. Rows repeated
-    with one id are written one after the other.
-    """
-    context, docs = docs.sparkSession.sparkContext, id_and_text(docs)
-    shared = context.broadcast(encoder)
-    coder = context.broadcast(Coder(count_ids(docs, shared)))
+def id_blocks(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Blocks of plain ids, of whole documents in ascending ``doc_id``; a block ends when it reaches ``BLOCK_IDS``."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("data", pa.binary())])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
-        def packed() -> pa.RecordBatch:
-            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) for x in ids], "data": coder.value.pack(np.concatenate(ids))}
+        def full() -> pa.RecordBatch:
+            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) for x in ids], "data": b"".join(ids)}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for b in batches:
-            texts, keys = b.column("text"), b.column("doc_id").to_pylist()
-            for i in range(0, len(keys), 256):
-                for key, x in zip(keys[i : i + 256], shared.value.ids(texts.slice(i, 256).to_pylist()), strict=True):
+            for i in range(0, b.num_rows, _TEXTS):
+                some = b.slice(i, _TEXTS)
+                for key, x in zip(some.column("doc_id").to_pylist(), shared.value.ids(some.column("text").to_pylist()), strict=True):
                     doc_ids.append(key)
                     ids.append(x)
                     size += len(x)
                     if size >= BLOCK_IDS:
-                        yield packed()
+                        yield full()
                         block, doc_ids, ids, size = block + 1, [], [], 0
         if ids:
-            yield packed()
+            yield full()
+
+    return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCKS)
+
+
+def write_token_files(docs: DataFrame, encoder: Encoder, path: str) -> Broadcast:
+    """Writes the ids of every row of ``docs(doc_id, text)`` to ``path``; returns the coder that reads them.
+
+    Null texts are empty; an empty text has the end id alone. Rows repeated
+    with one id are written one after the other.
+    """
+    raw = written(id_blocks(id_and_text(docs), encoder), "token_ids", compression="zstd")
+    coder = docs.sparkSession.sparkContext.broadcast(Coder(count_ids(raw, encoder.size)))
+
+    @F.arrow_udf("binary")
+    def pack(data: pa.Array) -> pa.Array:
+        return pa.array([coder.value.pack(np.frombuffer(x.as_buffer(), "<u4")) for x in data], pa.binary())
 
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("data", pa.binary())])
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # The blocks are dense already.
-    ordered.mapInArrow(pack, BLOCKS).write.option("compression", "none").parquet(path)
+    raw.withColumn("data", pack("data")).write.option("compression", "none").parquet(path)
     return coder
 
 
