@@ -10,8 +10,10 @@ any other block. Blocks are rows of a Parquet table, in ascending ``doc_id``.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,31 +46,56 @@ class Encoder:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            self.source = f.read()
-        self.tokenizer, self.known = Tokenizer.from_str(self.source), {}
+            self.__setstate__(f.read())
 
     def __getstate__(self):
-        return {"source": self.source}
+        return self.source
 
-    def __setstate__(self, state):
+    def __setstate__(self, source: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.source, self.known = state["source"], {}
-        self.tokenizer = Tokenizer.from_str(self.source)
+        self.source, self.known, self.tokenizer = source, {}, Tokenizer.from_str(source)
+        # Whether plain words may go straight to the merges: lower-cased, their final marks apart.
+        self.direct = self._ids("Abc.,!") == self._merged("abc") + self._ids(".,!")
 
     @property
     def size(self) -> int:
         return max(self.tokenizer.get_vocab_size(), END_ID + 1)
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, followed by the end id."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds the ids of new words to those known."""
+        known, others = self.known, []
+        for w in words:
+            letters = w.rstrip(string.punctuation)
+            if self.direct and letters.isascii() and letters.isalpha():
+                marks = w[len(letters) :]
+                if marks not in known:
+                    known[marks] = self._ids(marks)
+                known[w] = self._merged(letters.lower()) + known[marks]
+            else:
+                others.append(w)
+        for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[w] = array("I", e.ids).tobytes()
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers, followed by the end id."""
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        end = END_ID.to_bytes(4, "little")
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4") for words in split]
+        known, rows, end = self.known, [], END_ID.to_bytes(4, "little")
+        for t in texts:
+            words = t.replace("\n", " ").split(" ")
+            found = [*map(known.get, words), end]
+            rows.append((found, [(i, words[i]) for i, x in enumerate(found) if x is None]))
+        self._learn({w for _, gaps in rows for _, w in gaps})
+        for found, gaps in rows:
+            for i, w in gaps:
+                found[i] = known[w]
+        return [b"".join(found) for found, _ in rows]
 
 
 class Coder:
@@ -150,7 +177,7 @@ def id_blocks(docs: DataFrame, encoder: Encoder) -> DataFrame:
         part, block, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def full() -> pa.RecordBatch:
-            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) for x in ids], "data": b"".join(ids)}
+            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in ids], "data": b"".join(ids)}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for b in batches:
@@ -159,7 +186,7 @@ def id_blocks(docs: DataFrame, encoder: Encoder) -> DataFrame:
                 for key, x in zip(some.column("doc_id").to_pylist(), shared.value.ids(some.column("text").to_pylist()), strict=True):
                     doc_ids.append(key)
                     ids.append(x)
-                    size += len(x)
+                    size += len(x) // 4
                     if size >= BLOCK_IDS:
                         yield full()
                         block, doc_ids, ids, size = block + 1, [], [], 0
