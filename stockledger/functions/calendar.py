@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
@@ -38,7 +38,8 @@ def weeks_before(week: Column, weeks: int) -> Column:
 def as_of_week(as_of: str | _dt.date | None) -> _dt.date:
     """Monday of the week holding ``as_of`` (today when ``None``)."""
     if as_of is None:
-        day = _dt.date.today()
+        # The day it is in the session's time zone.
+        day = SparkSession.active().range(1).select(F.current_date()).first()[0]
     elif isinstance(as_of, _dt.datetime):
         day = as_of.date()
     elif isinstance(as_of, _dt.date):

@@ -5,16 +5,18 @@ Every job takes ``(spark, base_dir)``: ``base_dir`` holds the stock table
 source (sources 1 and 2 by default). Jobs tied to a report week take
 ``as_of``; the scheduled report runs for :data:`REPORT_AS_OF`.
 
-Jobs are lazy except where noted (the ABC classes checkpoint once, heavy-SKU
-detection counts rows to size its sample, and the table and streaming jobs
+Jobs are lazy except where noted (the ABC classes checkpoint once, and the table and streaming jobs
 write their tables); the caller triggers the final action.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.functions.calendar import midnight
 from stockledger.operators import costing, growth, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
 from stockledger.sources import read_sources, scan_product_cost, scan_weekly_stock
@@ -60,18 +62,6 @@ def newest_first_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return costing.month_aligned_join(stock, cost).orderBy(F.col("reporting_date").desc())
 
 
-def sku_left_join_job(spark: SparkSession, base_dir: str, month: str = "2026-03-01") -> DataFrame:
-    """Costs of one month of source 1, each with every stock row of its SKU.
-
-    The cost side is preserved: a cost without stock keeps a row with NULL
-    stock columns. This is the raw pairing the month filter then narrows.
-    """
-    stock, cost = load(spark, base_dir)
-    return costing.sku_left_join(
-        stock.where(F.col("source") == 1),
-        cost.where((F.col("source") == 1) & (F.trunc("month_start_date", "month") == F.lit(month).cast("date"))),
-    )
-
 
 def costed_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Costed snapshots of all sources with their calendar columns."""
@@ -449,6 +439,11 @@ def _landing_batches(df: DataFrame) -> list:
     return [r[0] for r in df.select(q.alias("q")).distinct().orderBy("q").collect()]
 
 
+def _landed_in(year: dt.date) -> Column:
+    """A range on the raw column, which reaches the Parquet scan."""
+    return (F.col("loaded_at") >= midnight(year)) & (F.col("loaded_at") < midnight(year.replace(year=year.year + 1)))
+
+
 def stock_snapshot_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges all stock rows, one landing year per batch, into a keyed table.
 
@@ -463,7 +458,7 @@ def stock_snapshot_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = _out(spark, "stock_snapshot_merge")
     years = _landing_batches(stock)
     for q in years + years[-1:]:
-        batch = stock.where(F.trunc("loaded_at", "year") == F.lit(q))
+        batch = stock.where(_landed_in(q))
         merge_batch(spark, path, STOCK_MERGE, batch, f"landed-{q.isoformat()}")
     return read_merged(spark, path).select(
         "source", "brand", "sku", "reporting_date", "quantity", "first_loaded_at", "copies"
@@ -480,7 +475,7 @@ def cost_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = _out(spark, "cost_merge")
     years = _landing_batches(cost)
     for q in years + years[-1:]:
-        batch = cost.where(F.trunc("loaded_at", "year") == F.lit(q))
+        batch = cost.where(_landed_in(q))
         merge_batch(spark, path, COST_MERGE, batch, f"landed-{q.isoformat()}")
     return read_merged(spark, path).select(
         "source", "sku", "cost_month", "cost", "first_loaded_at", "last_loaded_at"

@@ -79,27 +79,3 @@ def costed_stock(stock: DataFrame, cost: DataFrame) -> DataFrame:
     return s.join(c, JOIN_KEYS, "inner").select(
         "source", "brand", "reporting_week", "sku", "year", "available_stock", "cost_date", "prod_cost"
     )
-
-
-def sku_left_join(stock: DataFrame, cost: DataFrame) -> DataFrame:
-    """Each cost row with every stock row of its SKU; costs without stock kept.
-
-    Same result as ``cost LEFT JOIN stock ON sku``, written as an inner join
-    plus the cost rows whose SKU has no stock: adaptive execution can split a
-    hot SKU's partition in an inner join, but not the non-preserved side of an
-    outer join. Output: ``sku, month_start_date, cost, brand, reporting_date
-    (date), quantity``.
-    """
-    c = cost.select("sku", "month_start_date", "cost")
-    s = stock.select("sku", "brand", day_of("reporting_date").alias("reporting_date"), "quantity")
-    matched = c.join(s, "sku", "inner")
-    skus = s.select("sku").where(F.col("sku").isNotNull()).distinct()
-    alone = c.join(skus, "sku", "left_anti").select(
-        "sku",
-        "month_start_date",
-        "cost",
-        F.lit(None).cast("string").alias("brand"),
-        F.lit(None).cast("date").alias("reporting_date"),
-        F.lit(None).cast(s.schema["quantity"].dataType).alias("quantity"),
-    )
-    return matched.unionByName(alone)

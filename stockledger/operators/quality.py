@@ -29,7 +29,7 @@ def uncosted_stock(stock: DataFrame, cost: DataFrame) -> DataFrame:
     """Stock rows (repeats kept) whose source has no cost for that SKU and month."""
     return (
         keyed_stock(stock)
-        .join(cost_keys(cost), JOIN_KEYS, "left_anti")
+        .join(keyed_cost(cost).select(*JOIN_KEYS), JOIN_KEYS, "left_anti")
         .select(
             "source",
             "brand",
@@ -54,12 +54,15 @@ def unmatched_costs(stock: DataFrame, cost: DataFrame) -> DataFrame:
 
 def cost_coverage_by_month(stock: DataFrame, cost: DataFrame) -> DataFrame:
     """Share of stock rows per source and month that find a cost."""
-    flagged = keyed_stock(stock).join(
-        cost_keys(cost).withColumn("_has_cost", F.lit(1)), JOIN_KEYS, "left"
-    )
+    # Stock is counted per SKU and month first: a hot SKU is one row a month.
+    counted = keyed_stock(stock).groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = counted.join(cost_keys(cost).withColumn("_has_cost", F.lit(1)), JOIN_KEYS, "left")
     return (
         flagged.groupBy("source", F.col("_month").alias("stock_month"))
-        .agg(F.count(F.lit(1)).alias("stock_rows"), F.count("_has_cost").alias("costed_rows"))
+        .agg(
+            F.sum("_n").alias("stock_rows"),
+            F.sum(F.when(F.col("_has_cost") == 1, F.col("_n")).otherwise(0)).alias("costed_rows"),
+        )
         .withColumn("coverage", F.col("costed_rows") / F.col("stock_rows"))
     )
 
@@ -114,8 +117,9 @@ def late_snapshots(stock: DataFrame, max_delay_days: int = 7) -> DataFrame:
     # Timestamps without zone: the difference is taken on the wall-clock
     # values, so no time zone or daylight-saving change can alter it.
     delay_s = F.timestamp_diff("SECOND", F.col("reporting_date"), F.col("loaded_at"))
+    latest = F.col("reporting_date") + F.make_dt_interval(days=F.lit(max_delay_days))
     return stock.where(
-        F.col("reporting_date").isNotNull() & (delay_s > F.lit(max_delay_days * 86400))
+        F.col("reporting_date").isNotNull() & (F.col("loaded_at") > latest)
     ).select(
         "source",
         "brand",

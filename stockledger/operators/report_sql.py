@@ -158,13 +158,6 @@ SELECT source, brand, reporting_week, sku, year, available_stock, cost_date, pro
 WHERE reporting_week = {PRIOR_YEAR_WEEK}
 """
 
-SKU_LEFT_JOIN_SQL = f"""
-WITH {TYPED_TABLES_SQL}
-SELECT c.sku, c.month_start_date, c.cost, s.brand, CAST(s.reporting_date AS DATE) AS reporting_date, s.quantity
-FROM (SELECT * FROM cost WHERE source = 1 AND date_trunc('month', month_start_date) = DATE '2026-03-01') c
-LEFT JOIN (SELECT * FROM stock WHERE source = 1) s ON c.sku = s.sku
-"""
-
 SKU_VALUATION_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT brand, sku, available_stock, reporting_week, prod_cost, year,

@@ -5,10 +5,7 @@
   about six standard errors away; a sketch that has seen few values holds them
   as an exact list, so small counts come out exact.
 * Quantiles use Spark's Greenwald-Khanna summaries with a bounded rank error.
-* Heavy hitters are found from a sample and then counted exactly: the sample
-  proposes candidates, and since a candidate must hold a minimum share of the
-  rows there can be at most ``1 / share`` of them, so the exact count is a
-  filter against a list of known, bounded size.
+* Heavy hitters are counted over all rows; pre-aggregation keeps that cheap.
 """
 
 from __future__ import annotations
@@ -36,43 +33,14 @@ def approx_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.5, 0.9, 0
     return agg.select(key, "lines", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def heavy_keys(
-    rows: DataFrame,
-    group: str,
-    key: str,
-    min_share: float = 0.01,
-    sample_rows: int = 2_000_000,
-    seed: int = 17,
-) -> DataFrame:
-    """Keys holding at least about ``min_share`` of their group's rows.
+def heavy_keys(rows: DataFrame, group: str, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of their group's rows, counted over all rows.
 
-    A uniform sample of about ``sample_rows`` rows proposes every key whose
-    sample share reaches ``0.8 * min_share``; with two million sampled rows a
-    key at ``min_share`` of 1% misses that bar with negligible probability.
-    Candidates (at most ``1 / (0.8 * min_share)`` per group, so a bounded
-    broadcast) are then counted exactly over all rows, and kept when their
-    exact share is at least ``min_share``. Small tables are sampled whole.
+    NULL keys count towards the group's rows but are not listed. The counts
+    are pre-aggregated in each task, so a heavy key is never gathered.
     """
-    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_total"))
-    n = rows.count()
-    fraction = min(1.0, sample_rows / max(n, 1))
-    sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    cand = (
-        sample.groupBy(group, key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(sample.groupBy(group).agg(F.count(F.lit(1)).alias("_sn")), group)
-        .where(F.col(key).isNotNull() & (F.col("_n") >= F.col("_sn") * (0.8 * min_share)))
-        .select(group, key)
-    )
-    exact = (
-        rows.join(F.broadcast(cand), [group, key], "left_semi")
-        .groupBy(group, key)
-        .agg(F.count(F.lit(1)).alias("est_rows"))
-        .join(F.broadcast(totals), group)
-    )
-    return exact.where(F.col("est_rows") >= F.col("_total") * min_share).select(
-        group,
-        key,
-        "est_rows",
-        (F.col("est_rows") / F.col("_total")).alias("est_share"),
+    counts = rows.groupBy(group, key).agg(F.count(F.lit(1)).alias("est_rows"))
+    totals = counts.groupBy(group).agg(F.sum("est_rows").alias("_total"))
+    return counts.join(totals, group).where(F.col(key).isNotNull() & (F.col("est_rows") >= F.col("_total") * min_share)).select(
+        group, key, "est_rows", (F.col("est_rows") / F.col("_total")).alias("est_share")
     )

@@ -43,26 +43,23 @@ def month_end_values(weekly: DataFrame) -> DataFrame:
     )
 
 
-def linear_forecast(weekly: DataFrame, history_weeks: int = 26, horizon: int = 4) -> DataFrame:
-    """Least-squares trend per brand over its last ``history_weeks`` weeks.
+def linear_forecast(weekly: DataFrame, horizon: int = 4) -> DataFrame:
+    """Least-squares trend per brand over its whole history.
 
     The fit uses Spark's ``regr_slope``/``regr_intercept`` aggregates on the
-    week number, so each brand is one aggregation group of at most
-    ``history_weeks`` rows. Forecasts are produced for the ``horizon`` weeks
+    week number. Forecasts are produced for the ``horizon`` weeks
     after the brand's last week with a value; brands with fewer than two
-    valued weeks in the window are forecast flat at their last value.
+    valued weeks are forecast flat at their last value.
     """
     wk = _week_number()
     valued = weekly.where(F.col("inventory_value").isNotNull()).withColumn("_wk", wk)
-    last_wk = F.max("_wk").over(Window.partitionBy("brand"))
-    recent = valued.withColumn("_last_wk", last_wk).where(F.col("_wk") > F.col("_last_wk") - history_weeks)
     y = F.col("inventory_value").cast("double")
     x = F.col("_wk").cast("double")
-    fit = recent.groupBy("brand").agg(
+    fit = valued.groupBy("brand").agg(
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
         F.count(F.lit(1)).alias("history_points"),
-        F.max("_last_wk").alias("_last_wk"),
+        F.max("_wk").alias("_last_wk"),
         F.max_by(y, x).alias("_last_value"),
     )
     steps = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))

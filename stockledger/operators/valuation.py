@@ -64,14 +64,9 @@ def costed_rows(
         week_start("reporting_date").alias("reporting_week"),
         F.year(day_of("reporting_date")).alias("year"),
     )
-    # Costs are hash-partitioned on the join keys once: the de-duplication
-    # (grouped on a superset of them) and the join both reuse that shuffle.
-    c = (
-        keyed_cost(cost)
-        .select("source", "sku", "_month", F.col("cost").alias("prod_cost"))
-        .repartition(*JOIN_KEYS)
-        .distinct()
-    )
+    # De-duplicated costs are shuffled once more for the join, so that both of
+    # its sides come straight from a shuffle and a hot SKU's rows can be split.
+    c = keyed_cost(cost).select("source", "sku", "_month", F.col("cost").alias("prod_cost")).distinct()
     cols = (["source"] if keep_source else []) + LINE_COLUMNS
     return s.join(c, JOIN_KEYS, "inner").select(*cols)
 

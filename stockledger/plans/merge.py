@@ -91,18 +91,23 @@ def merge_batch(spark: SparkSession, table_path: str, spec: MergeSpec, batch: Da
     which batch it holds; (2) the staged partitions replace the table's; (3)
     ``_batches`` records the batch. A rerun after a failure in (2) or (3)
     finds the batch staged and repeats (2) from the staged rows rather than
-    combining the batch with a table that may already contain it.
+    combining the batch with a table that may already contain it. A batch left
+    staged by a failed run is finished before another one is merged.
     """
-    if batch_id in merged_batch_ids(spark, table_path):
+    merged = merged_batch_ids(spark, table_path)
+    if batch_id in merged:
         return False
-    staging = f"{table_path}/_staging"
-    if _staged_batch(spark, table_path) != batch_id:
+    staging, staged = f"{table_path}/_staging", _staged_batch(spark, table_path)
+    if staged not in (None, batch_id, *merged):
+        _publish(spark, table_path, spec, staged)
+    if staged != batch_id:
         group = list(spec.keys) + [spec.partition]
         incoming = batch.groupBy(*group).agg(*_batch_aggregates(spec))
         current = read_or_none(spark, f"{table_path}/data")
         if current is not None:
-            touched = incoming.select(spec.partition).distinct()
-            existing = current.join(touched, spec.partition, "left_semi").select(*incoming.columns)
+            # Weeks or months, few enough for a list, which prunes the table's partitions.
+            touched = [r[0] for r in batch.select(spec.partition).distinct().collect()]
+            existing = current.where(F.col(spec.partition).isin(touched)).select(*incoming.columns)
             combined = existing.unionByName(incoming).groupBy(*group).agg(*_combine_aggregates(spec))
         else:
             combined = incoming
@@ -110,11 +115,17 @@ def merge_batch(spark: SparkSession, table_path: str, spec: MergeSpec, batch: Da
         spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
             f"{table_path}/_staged"
         )
-    overwrite_partitions(spark.read.parquet(staging), f"{table_path}/data", [spec.partition])
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table_path}/_batches")
+    _publish(spark, table_path, spec, batch_id)
     return True
 
 
+def _publish(spark: SparkSession, table_path: str, spec: MergeSpec, batch_id: str) -> None:
+    """Steps 2 and 3 of a merge, from the staged rows of ``batch_id``."""
+    rows = spark.read.parquet(f"{table_path}/_staging").hint("rebalance", spec.partition)
+    overwrite_partitions(rows, f"{table_path}/data", [spec.partition])
+    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table_path}/_batches")
+
+
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table's content."""
     return spark.read.parquet(f"{table_path}/data")

@@ -1,8 +1,9 @@
 """Costing, validating and valuing stock snapshots as they land.
 
 Stock tables are read as file streams (new files in a landing folder become
-new micro-batches, oldest first); cost tables are lookup data read whole
-for every micro-batch, so a cost landed since the last batch is used at once.
+new micro-batches, oldest first); cost tables are lookup data. The costing
+stream uses the cost files present when it starts, the valuing stream those
+present at each micro-batch.
 Each query keeps its progress in a checkpoint folder, and every sink is
 exactly-once: the file sink commits through its own log, and the
 ``foreachBatch`` sinks write each micro-batch into a folder named by its batch
@@ -16,20 +17,23 @@ still changes its week, and a replayed row (an equal line) changes nothing.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.functions.calendar import day_of, week_start
+from stockledger.functions.calendar import as_of_week, day_of, week_start
 from stockledger.operators.costing import costed_stock, keyed_cost, keyed_stock
-from stockledger.operators.valuation import VALUE_TYPE, with_line_value
+from stockledger.operators.valuation import LINE_COLUMNS, VALUE_TYPE, brand_week_value, with_line_value
 from stockledger.plans.loads import _stock_with_reason
-from stockledger.plans.storage import read_or_none
+from stockledger.plans.storage import overwrite_partitions, read_or_none
 from stockledger.sources.tables import typed_cost, typed_stock
 
 
 def landing_glob(path: str) -> str:
-    """Stream path for a landing location: a folder of files or a single file."""
-    return path.rstrip("/") + "*"
+    """Stream path for exactly one landing folder or file, as the pattern a single file needs."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stock_stream(spark: SparkSession, stock_paths: dict[int, str], max_files: int | None = None) -> list:
@@ -94,7 +98,6 @@ def stream_stock_validation(
     rows = _union([_stock_with_reason(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         clean = batch.where(F.col("reason").isNull()).select(
             "source",
             "brand",
@@ -109,7 +112,6 @@ def stream_stock_validation(
         )
         clean.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -135,22 +137,18 @@ def stream_brand_week_value(
 ):
     """Keeps inventory value per brand and week up to date as stock lands.
 
-    Per micro-batch: the landed rows are costed and reduced to valuation
-    lines, appended to ``{table_path}/lines`` (partitioned by week), and the
-    weeks they touch are revalued from all stored lines of those weeks (read
-    with partition pruning) into ``{table_path}/values``. The current value
-    of a week is the one from the last batch that touched it
-    (:func:`read_brand_week_values`).
+    Per micro-batch: the landed rows are reduced to stock lines and stored in
+    ``{table_path}/lines`` by week. The weeks they touch, and those of months
+    whose costs changed since the last batch, are valued from all stored lines
+    at today's costs and replace those weeks in ``{table_path}/values``. A run
+    that ends also takes up costs that landed without stock.
     """
     streams = [typed_stock(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths)]
     stock = _union(streams)
-    lines_path, values_path = f"{table_path}/lines", f"{table_path}/values"
+    lines_path, values_path, costs_path = (f"{table_path}/{t}" for t in ("lines", "values", "costs"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cost = keyed_cost(_static_cost(spark, cost_paths)).select(
-            "source", "sku", "_month", F.col("cost").alias("prod_cost")
-        ).distinct()
-        s = keyed_stock(batch).select(
+        landed = keyed_stock(batch).select(
             "source",
             "sku",
             "_month",
@@ -158,40 +156,40 @@ def stream_brand_week_value(
             F.col("quantity").alias("available_stock"),
             week_start("reporting_date").alias("reporting_week"),
             F.year(day_of("reporting_date")).alias("year"),
-        )
-        lines = (
-            s.join(cost, ["source", "sku", "_month"], "inner")
-            .select("brand", "sku", "available_stock", "reporting_week", "prod_cost", "year")
-            .distinct()
-        )
-        lines.hint("rebalance", "reporting_week").write.mode("overwrite").partitionBy("reporting_week").parquet(
-            f"{lines_path}/batch_id={batch_id}"
-        )
-        written = spark.read.parquet(f"{lines_path}/batch_id={batch_id}")
-        weeks = [r.reporting_week for r in written.select("reporting_week").distinct().collect()]
+        ).distinct()
+        path = f"{lines_path}/batch_id={batch_id}"
+        landed.hint("rebalance", "reporting_week").write.mode("overwrite").partitionBy("reporting_week").parquet(path)
+        stored = spark.read.schema(landed.schema).parquet(path)
+        revalue({r[0] for r in stored.select("reporting_week").distinct().collect()}, landed.schema)
+
+    def revalue(weeks: set, schema) -> None:
+        raw = keyed_cost(_static_cost(spark, cost_paths))
+        counts = {r[0]: r[1] for r in raw.groupBy("_month").count().collect()}
+        before = read_or_none(spark, costs_path)
+        known = {} if before is None else {r[0]: r[1] for r in before.collect()}
+        for month in [m for m, n in counts.items() if known.get(m) != n]:
+            weeks |= {as_of_week(month + _dt.timedelta(days=d)) for d in range(31)}
         if not weeks:
             return
-        stored = spark.read.parquet(lines_path).where(F.col("reporting_week").isin(weeks))
-        valued = with_line_value(
-            stored.select("brand", "sku", "available_stock", "reporting_week", "prod_cost", "year").distinct()
-        )
-        values = valued.groupBy("brand", "reporting_week").agg(
-            F.sum("stock_value").cast(VALUE_TYPE).alias("inventory_value")
-        )
-        values.write.mode("overwrite").parquet(f"{values_path}/batch_id={batch_id}")
+        cost = raw.select("source", "sku", "_month", F.col("cost").alias("prod_cost")).distinct()
+        stored = spark.read.schema(schema).parquet(lines_path).where(F.col("reporting_week").isin(list(weeks)))
+        lines = stored.join(cost, ["source", "sku", "_month"]).select(*LINE_COLUMNS).distinct()
+        overwrite_partitions(brand_week_value(with_line_value(lines)), values_path, ["reporting_week"])
+        rows = spark.createDataFrame(list(counts.items()), "month date, n long")
+        rows.coalesce(1).write.mode("overwrite").parquet(costs_path)
 
     writer = stock.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        stored = read_or_none(spark, lines_path)
+        if stored is not None:
+            revalue(set(), stored.drop("batch_id").schema)
     return query
 
 
 def read_brand_week_values(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current value per brand and week: each week from its latest batch."""
-    values = spark.read.parquet(f"{table_path}/values")
-    latest = values.groupBy(F.col("reporting_week").alias("_w")).agg(F.max("batch_id").alias("_b"))
-    return values.join(
-        latest, (values["reporting_week"] == latest["_w"]) & (values["batch_id"] == latest["_b"]), "inner"
-    ).select("brand", "reporting_week", "inventory_value")
+    """Current value per brand and week."""
+    schema = f"brand string, inventory_value {VALUE_TYPE}, reporting_week date"
+    return spark.read.schema(schema).parquet(f"{table_path}/values").select("brand", "reporting_week", "inventory_value")

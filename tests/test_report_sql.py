@@ -24,7 +24,6 @@ PAIRS = {
     "costed_stock": (jobs.costed_stock_job, R.COSTED_STOCK_SQL),
     "current_week_filter": (jobs.current_week_filter_job, R.CURRENT_WEEK_FILTER_SQL),
     "prior_week_filter": (jobs.prior_week_filter_job, R.PRIOR_WEEK_FILTER_SQL),
-    "sku_left_join": (jobs.sku_left_join_job, R.SKU_LEFT_JOIN_SQL),
     "sku_valuation": (jobs.sku_valuation_job, R.SKU_VALUATION_SQL),
     "brand_valuation": (jobs.brand_valuation_job, R.BRAND_VALUATION_SQL),
     "period_comparison": (jobs.period_comparison_job, R.PERIOD_COMPARISON_SQL),
