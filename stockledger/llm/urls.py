@@ -68,7 +68,8 @@ def with_template(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     pages = pages.withColumn("_parts", F.split("path", "/"))
     counts = pages.select("host", F.posexplode("_parts").alias("depth", "part")).groupBy("host", "depth", "part").count()
     totals = counts.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    common = counts.join(totals, ["host", "depth"]).where(F.col("count") >= F.greatest(min_share * F.col("total"), F.lit(MIN_PAGES)))
+    frequent = counts.where(F.col("count") >= MIN_PAGES)
+    common = frequent.join(totals, ["host", "depth"]).where(F.col("count") >= min_share * F.col("total"))
     # At most 1 / min_share values per depth.
     fixed = common.groupBy("host").agg(F.collect_list(F.concat_ws("/", "depth", "part")).alias("_fixed"))
     part = F.transform("_parts", lambda p, i: F.when(F.array_contains("_fixed", F.concat_ws("/", i, p)), p).otherwise("*"))
