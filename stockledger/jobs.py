@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import midnight
-from stockledger.operators import costing, growth, quality, ranking, sketches, snapshots, timeseries, valuation
+from stockledger.operators import costing, growth, products, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
 from stockledger.sources import read_sources, scan_product_cost, scan_weekly_stock
 
@@ -506,6 +506,36 @@ def growth_report_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def growth_history_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the growth history landing month by landing month; returns it with each row's last change."""
+    from stockledger.plans.reports import read_refreshed_history, refresh_growth_history
+
+    stock, cost = load(spark, base_dir)
+    path = _out(spark, "growth_history_refresh")
+    refresh_growth_history(spark, stock, cost, path, YEAR_WEEKS)
+    return read_refreshed_history(spark, path)
+
+
+def report_revisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every week's report as it stood at the week's end, beside today's."""
+    from stockledger.plans.reports import report_revisions
+
+    return report_revisions(*load(spark, base_dir), YEAR_WEEKS)
+
+
+def product_brands_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the product table: one brand and spelling per source and SKU."""
+    path = _out(spark, "product_brands")
+    table = products.product_brands(load(spark, base_dir)[0])
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def stock_aging_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The report week's stock on hand by the week it was received."""
+    return products.stock_aging(*load(spark, base_dir), as_of)
+
+
 def _paths(base_dir: str):
     from stockledger.sources.tables import DEFAULT_SOURCES, cost_table_path, stock_table_path
 

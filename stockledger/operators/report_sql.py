@@ -623,3 +623,95 @@ SELECT COALESCE(r.brand, l.brand) AS brand, COALESCE(r.reporting_week, l.reporti
 FROM reported r FULL OUTER JOIN latest l
   ON r.brand IS NOT DISTINCT FROM l.brand AND r.reporting_week = l.reporting_week
 """
+
+PRODUCT_BRANDS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+keyed AS (SELECT source, sku, brand, lower(nfc_normalize(trim(brand))) AS k FROM stock),
+usual AS (
+    SELECT k, arg_min(brand, (-n, brand)) AS brand
+    FROM (SELECT k, brand, COUNT(*) AS n FROM keyed WHERE k IS NOT NULL GROUP BY k, brand) GROUP BY k
+),
+chosen AS (
+    SELECT source, sku, arg_min(k, (-n, k)) AS k
+    FROM (SELECT source, sku, k, COUNT(*) AS n FROM keyed WHERE k IS NOT NULL AND sku IS NOT NULL GROUP BY source, sku, k)
+    GROUP BY source, sku
+)
+SELECT s.source, s.sku, c.k AS brand_key, u.brand, COUNT(*) AS stock_rows,
+       COUNT(*) FILTER (WHERE u.brand IS NOT NULL AND s.brand IS DISTINCT FROM u.brand) AS repaired_rows
+FROM keyed s LEFT JOIN chosen c ON s.source = c.source AND s.sku = c.sku LEFT JOIN usual u ON u.k = c.k
+WHERE s.sku IS NOT NULL
+GROUP BY s.source, s.sku, c.k, u.brand
+"""
+
+# Each unit on hand belongs to the newest receipts; a receipt keeps what newer ones leave uncovered.
+STOCK_AGING_SQL = f"""
+WITH snap AS ({LATEST_WEEKLY_SNAPSHOT_SQL}),
+{TYPED_TABLES_SQL.strip()},
+counts AS (SELECT *, GREATEST(quantity, 0) AS q FROM snap WHERE quantity IS NOT NULL AND reporting_week <= {CURRENT_WEEK}),
+rises AS (SELECT *, q - COALESCE(LAG(q) OVER (PARTITION BY source, sku ORDER BY reporting_week), 0) AS rise FROM counts),
+now AS (SELECT * FROM counts WHERE reporting_week = {CURRENT_WEEK} AND q > 0),
+c AS (
+    SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS m, cost,
+           ROW_NUMBER() OVER (PARTITION BY source, sku, date_trunc('month', month_start_date)
+                              ORDER BY loaded_at DESC, cost DESC NULLS LAST) AS rn
+    FROM cost
+),
+kept AS (
+    SELECT n.source, n.sku, r.reporting_week, n.brand, n.reporting_date, r.rise,
+           n.q - COALESCE((SELECT SUM(x.rise) FROM rises x WHERE x.source = r.source AND x.sku = r.sku AND x.rise > 0
+                           AND x.reporting_week > r.reporting_week), 0) AS uncovered
+    FROM now n JOIN rises r ON r.source = n.source AND r.sku = n.sku AND r.rise > 0
+)
+SELECT k.source, k.sku, k.reporting_week AS received_week, k.brand,
+       CAST(date_diff('day', k.reporting_week, {CURRENT_WEEK}) // 7 AS INTEGER) AS age_weeks,
+       CAST(LEAST(rise, uncovered) AS DECIMAL(12,2)) AS units,
+       CAST(LEAST(rise, uncovered) * c.cost AS DECIMAL(25,4)) AS stock_value
+FROM kept k LEFT JOIN c ON c.source = k.source AND c.sku = k.sku AND c.rn = 1
+ AND c.m = CAST(date_trunc('month', k.reporting_date) AS DATE)
+WHERE uncovered > 0
+"""
+
+# Valuation lines with the moment the first count and cost giving them had both landed.
+_KNOWN_LINES = f"""
+{TYPED_TABLES_SQL.strip()},
+known AS (
+    SELECT s.brand, s.sku, s.quantity, CAST(date_trunc('week', s.reporting_date) AS DATE) AS w, year(s.reporting_date) AS y, c.cost,
+           s.quantity * c.cost AS v, MIN(GREATEST(s.loaded_at, c.loaded_at)) AS known_at
+    FROM stock s JOIN cost c ON s.source = c.source AND s.sku = c.sku
+     AND date_trunc('month', s.reporting_date) = date_trunc('month', c.month_start_date)
+    GROUP BY ALL
+)"""
+
+REPORT_REVISIONS_SQL = f"""
+WITH {_KNOWN_LINES},
+final_pw AS (SELECT w, brand, SUM(v) AS v FROM known GROUP BY ALL),
+first_pw AS (SELECT w, brand, SUM(v) AS v FROM known WHERE known_at < w + INTERVAL 7 DAYS GROUP BY ALL),
+first_py AS (SELECT w + 364 AS w, brand, SUM(v) AS v FROM known WHERE known_at < w + INTERVAL 371 DAYS GROUP BY ALL),
+today AS (SELECT a.w, a.brand, a.v AS pw, b.v AS py FROM final_pw a LEFT JOIN final_pw b ON b.brand = a.brand AND b.w = a.w - 364),
+early AS (SELECT a.w, a.brand, a.v AS pw, b.v AS py FROM first_pw a LEFT JOIN first_py b ON b.brand = a.brand AND b.w = a.w),
+today_rows AS (SELECT w, brand, FALSE AS t, pw, py FROM today UNION ALL SELECT w, 'Total', TRUE, SUM(pw), SUM(py) FROM today GROUP BY w),
+early_rows AS (SELECT w, brand, FALSE AS t, pw, py FROM early UNION ALL SELECT w, 'Total', TRUE, SUM(pw), SUM(py) FROM early GROUP BY w)
+SELECT n.w AS report_week, n.brand, n.t AS is_total, CAST(e.pw AS DECIMAL(35,4)) AS first_value, CAST(n.pw AS DECIMAL(35,4)) AS final_value,
+       {_div0('e.pw - e.py', 'e.py')} AS first_growth, {_div0('n.pw - n.py', 'n.py')} AS final_growth
+FROM today_rows n LEFT JOIN early_rows e ON e.w = n.w AND e.brand IS NOT DISTINCT FROM n.brand AND e.t = n.t
+"""
+
+# The whole history after every landing month; a row's last change is the latest month after which it differs.
+GROWTH_HISTORY_REFRESH_SQL = f"""
+WITH {_KNOWN_LINES},
+months AS (
+    SELECT DISTINCT CAST(date_trunc('month', loaded_at) AS DATE) AS m FROM (SELECT loaded_at FROM stock UNION ALL SELECT loaded_at FROM cost)
+),
+bw AS (SELECT m, w, brand, SUM(v) AS v FROM known JOIN months ON date_trunc('month', known_at) <= m GROUP BY ALL),
+cmp AS (SELECT a.m, a.w, a.brand, b.v AS py, a.v AS pw FROM bw a LEFT JOIN bw b ON b.m = a.m AND b.brand = a.brand AND b.w = a.w - 364),
+r AS (SELECT m, w, brand, FALSE AS t, py, pw FROM cmp UNION ALL SELECT m, w, 'Total', TRUE, SUM(py), SUM(pw) FROM cmp GROUP BY m, w),
+steps AS (
+    SELECT *, ROW_NUMBER() OVER o = 1 OR py IS DISTINCT FROM LAG(py) OVER o OR pw IS DISTINCT FROM LAG(pw) OVER o AS changed
+    FROM r WINDOW o AS (PARTITION BY w, brand, t ORDER BY m)
+)
+SELECT w AS report_week, brand, t AS is_total, CAST(arg_max((py,), m)[1] AS DECIMAL(35,4)) AS inventory_py_value,
+       CAST(arg_max((pw,), m)[1] AS DECIMAL(35,4)) AS inventory_pw_value,
+       {_div0('arg_max((pw,), m)[1] - arg_max((py,), m)[1]', 'arg_max((py,), m)[1]')} AS stock_growth,
+       MAX(m) FILTER (WHERE changed) AS last_changed
+FROM steps GROUP BY w, brand, t
+"""

@@ -5,9 +5,9 @@ one count per SKU-week and one cost per SKU-month instead, by ``loaded_at``,
 for the variant of the report that resolves restatements, and carry the last
 known cost into months that have none.
 
-Each choice is a maximum over an ordered struct, a hash aggregation with a
-map-side partial step: a SKU counted many times a day is reduced inside each
-task before its rows are shuffled, and no group is ever sorted as a whole.
+Each choice is an extreme of one ordered struct, so a single aggregation with a
+map-side partial step makes it: a SKU counted many times a day is reduced
+inside each task before its rows are shuffled.
 """
 
 from __future__ import annotations
@@ -24,25 +24,30 @@ def latest_weekly_snapshot(stock: DataFrame) -> DataFrame:
 
     Order of preference: latest ``reporting_date``, then latest ``loaded_at``,
     then the largest quantity (NULL lowest), then the smallest brand string
-    (NULL last). Rows equal on the first three keys are first reduced to one
-    with their smallest brand, so the final choice is a single maximum.
+    (NULL last). Times and quantities are turned round, so that the preferred
+    row is the smallest in every part.
     """
     rows = keyed_stock(stock).withColumn("reporting_week", week_start("reporting_date"))
-    tied = rows.groupBy("source", "sku", "reporting_week", "reporting_date", "loaded_at", "quantity").agg(
-        F.min("brand").alias("brand"), F.count(F.lit(1)).alias("_n")
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    preference = F.struct(
+        (origin - F.col("reporting_date")).alias("_date"),
+        (origin - F.col("loaded_at")).alias("_landed"),
+        F.col("quantity").isNull().alias("_uncounted"),
+        (-F.col("quantity")).alias("_units"),
+        F.col("brand").isNull().alias("_unnamed"),
+        "brand",
+        "reporting_date",
+        "quantity",
+        "loaded_at",
     )
-    best = tied.groupBy("source", "sku", "reporting_week").agg(
-        F.max(F.struct("reporting_date", "loaded_at", "quantity", "brand")).alias("_best"),
-        F.sum("_n").alias("rows_in_week"),
+    best = rows.groupBy("source", "sku", "reporting_week").agg(
+        F.min(preference).alias("_best"), F.count(F.lit(1)).alias("rows_in_week")
     )
     return best.select(
         "source",
         "sku",
         "reporting_week",
-        F.col("_best.brand").alias("brand"),
-        F.col("_best.reporting_date").alias("reporting_date"),
-        F.col("_best.quantity").alias("quantity"),
-        F.col("_best.loaded_at").alias("loaded_at"),
+        *[F.col(f"_best.{c}").alias(c) for c in ("brand", "reporting_date", "quantity", "loaded_at")],
         "rows_in_week",
     )
 
@@ -108,13 +113,9 @@ def carried_cost_rows(stock: DataFrame, cost: DataFrame, keep_source: bool = Fal
         "prod_cost",
         "year",
     ]
-    return (
-        s.join(mapping, ["source", "sku", "_month"], "inner")
-        .join(c, ["source", "sku", "cost_month"], "inner")
-        .select(*cols)
-    )
-
-
+    # Costs meet their months first, so that stock is shuffled for one join only.
+    priced = mapping.join(c, ["source", "sku", "cost_month"]).select("source", "sku", "_month", "prod_cost")
+    return s.join(priced, ["source", "sku", "_month"]).select(*cols)
 
 
 def latest_resolved_rows(stock: DataFrame, cost: DataFrame) -> DataFrame:

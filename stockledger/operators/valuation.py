@@ -40,11 +40,13 @@ def costed_rows(
     cost: DataFrame,
     weeks: list[_dt.date] | None = None,
     keep_source: bool = False,
+    keep_arrival: bool = False,
 ) -> DataFrame:
     """Costed stock rows reduced to line columns (repeats kept).
 
     With ``weeks``, stock is limited to those weeks by ranges on the raw date
     and costs to the months those weeks touch; both reach the Parquet scans.
+    ``keep_arrival`` adds ``known_at``: when both count and cost had landed.
     """
     if weeks:
         stock = stock.where(weeks_filter("reporting_date", weeks))
@@ -63,12 +65,18 @@ def costed_rows(
         F.col("quantity").alias("available_stock"),
         week_start("reporting_date").alias("reporting_week"),
         F.year(day_of("reporting_date")).alias("year"),
+        *([F.col("loaded_at").alias("_counted")] if keep_arrival else []),
     )
     # De-duplicated costs are shuffled once more for the join, so that both of
     # its sides come straight from a shuffle and a hot SKU's rows can be split.
-    c = keyed_cost(cost).select("source", "sku", "_month", F.col("cost").alias("prod_cost")).distinct()
+    c = keyed_cost(cost).select("source", "sku", "_month", F.col("cost").alias("prod_cost"), F.col("loaded_at").alias("_priced"))
+    if keep_arrival:
+        c = c.groupBy("source", "sku", "_month", "prod_cost").agg(F.min("_priced").alias("_priced"))
+    else:
+        c = c.drop("_priced").distinct()
     cols = (["source"] if keep_source else []) + LINE_COLUMNS
-    return s.join(c, JOIN_KEYS, "inner").select(*cols)
+    arrival = [F.greatest("_counted", "_priced").alias("known_at")] if keep_arrival else []
+    return s.join(c, JOIN_KEYS, "inner").select(*cols, *arrival)
 
 
 def with_line_value(lines: DataFrame) -> DataFrame:
@@ -90,6 +98,12 @@ def valuation_lines(
     return with_line_value(costed_rows(stock, cost, weeks, keep_source=per_source).distinct())
 
 
+def lines_with_arrival(stock: DataFrame, cost: DataFrame, weeks: list[_dt.date] | None = None) -> DataFrame:
+    """Distinct valuation lines with ``stock_value`` and ``known_at``, the moment the first data giving the line had landed."""
+    rows = costed_rows(stock, cost, weeks, keep_arrival=True)
+    return with_line_value(rows.groupBy(*LINE_COLUMNS).agg(F.min("known_at").alias("known_at")))
+
+
 def sum_value(col: str = "stock_value") -> F.Column:
     """Sum skipping NULLs, NULL when all are NULL, as the report's value type."""
     return F.sum(col).cast(VALUE_TYPE)

@@ -65,6 +65,10 @@ PAIRS = {
     "cost_merge": (jobs.cost_merge_job, R.COST_MERGE_SQL),
     "publish_growth_report": (jobs.publish_growth_report_job, R.PUBLISH_GROWTH_REPORT_SQL),
     "growth_report_backfill": (jobs.growth_report_backfill_job, R.GROWTH_REPORT_BACKFILL_SQL),
+    "growth_history_refresh": (jobs.growth_history_refresh_job, R.GROWTH_HISTORY_REFRESH_SQL),
+    "report_revisions": (jobs.report_revisions_job, R.REPORT_REVISIONS_SQL),
+    "product_brands": (jobs.product_brands_job, R.PRODUCT_BRANDS_SQL),
+    "stock_aging": (jobs.stock_aging_job, R.STOCK_AGING_SQL),
     "stream_costed_stock": (jobs.stream_costed_stock_job, R.STREAM_COSTED_STOCK_SQL),
     "stream_stock_validation": (jobs.stream_stock_validation_job, R.STREAM_STOCK_VALIDATION_SQL),
     "stream_brand_week_value": (jobs.stream_brand_week_value_job, R.STREAM_BRAND_WEEK_VALUE_SQL),

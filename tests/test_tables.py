@@ -15,7 +15,9 @@ from stockledger.plans.reports import (
     backfill_growth_history,
     publish_growth_report,
     read_history,
+    read_refreshed_history,
     read_report_table,
+    refresh_growth_history,
 )
 from stockledger.sources import read_sources, scan_product_cost, scan_weekly_stock
 
@@ -133,3 +135,36 @@ def test_merge_rerun_after_failure_before_recording(spark, small, out_dir):
     assert "a" not in M.merged_batch_ids(spark, out_dir)
     assert merge_batch(spark, out_dir, STOCK_MERGE, rows, "a")
     assert _bag(read_merged(spark, out_dir)) == before
+
+
+def _landed_before(df, day):
+    return df.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+
+
+def test_backfill_starts_over_when_rows_have_landed(spark, small, out_dir, tmp_path):
+    _, stock, cost = small
+    early = _landed_before(stock, "2025-06-01"), _landed_before(cost, "2025-06-01")
+    assert backfill_growth_history(spark, *early, out_dir) == 1
+    assert backfill_growth_history(spark, *early, out_dir) == 0
+    assert backfill_growth_history(spark, stock, cost, out_dir) == 1
+    fresh_dir = str(tmp_path / "fresh")
+    backfill_growth_history(spark, stock, cost, fresh_dir)
+    assert _bag(read_history(spark, out_dir)) == _bag(read_history(spark, fresh_dir))
+
+
+def test_history_refresh_goes_on_and_keeps_what_did_not_change(spark, small, out_dir, tmp_path):
+    """Stopped and continued, and fed month by month, the history is the same as in one go."""
+    _, stock, cost = small
+    early = _landed_before(stock, "2023-05-01"), _landed_before(cost, "2023-05-01")
+    later = _landed_before(stock, "2023-08-01"), _landed_before(cost, "2023-08-01")
+    assert refresh_growth_history(spark, *early, out_dir, stop_after=2) == 2
+    assert refresh_growth_history(spark, *early, out_dir) > 0
+    assert refresh_growth_history(spark, *early, out_dir) == 0
+    assert refresh_growth_history(spark, *later, out_dir) == 3
+    once, plain = str(tmp_path / "once"), str(tmp_path / "plain")
+    refresh_growth_history(spark, *later, once)
+    backfill_growth_history(spark, *later, plain)
+    got = read_refreshed_history(spark, out_dir)
+    assert _bag(got) == _bag(read_refreshed_history(spark, once))
+    assert _bag(got.drop("last_changed")) == _bag(read_history(spark, plain))
+    assert got.select("last_changed").distinct().count() > 3
