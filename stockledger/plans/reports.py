@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,35 +89,38 @@ def weekly_brand_values(stock: DataFrame, cost: DataFrame) -> DataFrame:
     return lines.groupBy("brand", "reporting_week").agg(F.sum("stock_value").cast(VALUE_TYPE).alias("value"))
 
 
-def growth_rows_from_values(weekly: DataFrame, weeks: list[_dt.date] | None, weeks_back: int = 52) -> DataFrame:
+def growth_rows_from_values(
+    weekly: DataFrame, weeks: list[_dt.date] | None, weeks_back: int = 52, per: tuple[str, ...] = ()
+) -> DataFrame:
     """The growth report of every week in ``weeks`` (all if ``None``), as ``REPORT_COLUMNS``.
 
     ``weekly`` has one row per brand and week holding lines (its value may be
     NULL); a brand is reported for a week when it has such a row, and its
     prior value is its row ``weeks_back`` weeks earlier (never for NULL).
+    Columns named in ``per`` separate independent histories and are kept.
     """
     of_current = of_prior = F.lit(True)
     if weeks is not None:
         of_current = F.col("reporting_week").isin(weeks)
         of_prior = F.col("reporting_week").isin([shift_weeks(w, weeks_back) for w in weeks])
     current = weekly.where(of_current).select(
-        F.col("reporting_week").alias("report_week"), "brand", F.col("value").alias("inventory_pw_value")
+        *per, F.col("reporting_week").alias("report_week"), "brand", F.col("value").alias("inventory_pw_value")
     )
     prior = weekly.where(of_prior & F.col("brand").isNotNull()).select(
-        F.date_add("reporting_week", 7 * weeks_back).alias("_pw"),
-        F.col("brand").alias("_pb"),
+        *per,
+        F.date_add("reporting_week", 7 * weeks_back).alias("report_week"),
+        "brand",
         F.col("value").alias("inventory_py_value"),
     )
-    joined = current.join(
-        prior, (F.col("report_week") == F.col("_pw")) & (F.col("brand") == F.col("_pb")), "left"
-    ).select("report_week", "brand", "inventory_py_value", "inventory_pw_value")
-    rolled = joined.rollup("report_week", "brand").agg(
-        F.grouping_id("report_week", "brand").alias("_gid"),
+    keys = [*per, "report_week", "brand"]
+    rolled = current.join(prior, keys, "left").rollup(*keys).agg(
+        F.grouping_id(*keys).alias("_gid"),
         F.sum("inventory_py_value").cast(VALUE_TYPE).alias("inventory_py_value"),
         F.sum("inventory_pw_value").cast(VALUE_TYPE).alias("inventory_pw_value"),
     )
     is_total = F.col("_gid") == 1
     return rolled.where(F.col("_gid") < 2).select(
+        *per,
         "report_week",
         F.when(is_total, F.lit(growth.TOTAL_LABEL)).otherwise(F.col("brand")).alias("brand"),
         is_total.alias("is_total"),
@@ -211,8 +214,8 @@ def refresh_growth_history(
     :func:`read_refreshed_history` gives the latest version of every row.
 
     Only the weeks that new stock or new costs can change are valued again, as
-    increases per brand, week and landing month. A batch depends on those and
-    on earlier folders alone, so one that was stopped can be repeated. Returns
+    increases per brand, week and landing month. A batch depends on those
+    alone, so one that was stopped can be repeated. Returns
     the number of batches written; ``stop_after`` ends the call early.
     """
     done = read_or_none(spark, f"{table_path}/rows")
@@ -227,25 +230,33 @@ def refresh_growth_history(
     lines = lines_with_arrival(stock, cost, weeks).withColumn("landed", F.trunc("known_at", "month"))
     added = lines.where(F.col("landed").isin(months)).groupBy("landed", "brand", "reporting_week").agg(F.sum("stock_value").cast(VALUE_TYPE).alias("value"))
     overwrite_partitions(added.coalesce(1), f"{table_path}/_added", ["landed"])
-    # A row per brand, week and landing month is little at any data size: one task spares each batch its shuffles.
-    added = spark.read.schema(added.schema).parquet(f"{table_path}/_added").coalesce(1)
+    added = spark.read.schema(added.schema).parquet(f"{table_path}/_added")
+    changed = _changes_by_month(added, months, weeks_back).persist()
     # Ends each batch, so that one without changes is known to be finished.
     end = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(HISTORY_SCHEMA)])
-
     for month in months[:stop_after]:
-        values = added.where(F.col("landed") <= F.lit(month)).groupBy("brand", "reporting_week").agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
-        rows = growth_rows_from_values(values, None, weeks_back)
-        if month > min(finished, default=month):
-            before = read_refreshed_history(spark, table_path, before=month)
-            same = F.lit(True)
-            for c in _KEY + _VALUES:
-                same &= rows[c].eqNullSafe(before[c])
-            rows = rows.join(before, same, "left_anti")
+        rows = changed.where(F.col("landed") == F.lit(month)).drop("landed")
         rows.unionByName(end).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/rows/landed={month}")
-        finished.append(month)
+    changed.unpersist()
     return len(months[:stop_after])
 
 
+def _changes_by_month(added: DataFrame, months: list[_dt.date], weeks_back: int) -> DataFrame:
+    """The report rows that each of ``months`` creates or changes, with the month as ``landed``.
+
+    ``added`` holds a row per brand, week and landing month. Each counts in the
+    reports of its own and all later months, so their number does not grow
+    with the data. The day before the first month gives the reports to start from.
+    """
+    cuts = F.array(*[F.lit(m) for m in [months[0] - _dt.timedelta(days=1), *months]])
+    standing = added.withColumn("landed", F.explode(F.filter(cuts, lambda m: m >= F.col("landed"))))
+    values = standing.groupBy("landed", "brand", "reporting_week").agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
+    rows = growth_rows_from_values(values, None, weeks_back, per=("landed",))
+    figures, by_month = F.struct(*_VALUES), Window.partitionBy(*_KEY).orderBy("landed")
+    rows = rows.withColumn("_before", F.lag(figures).over(by_month)).where(~figures.eqNullSafe(F.col("_before")))
+    return rows.where(F.col("landed") >= F.lit(months[0])).drop("_before")
+
+
 def _weeks_to_value(new_stock: DataFrame, new_cost: DataFrame) -> list[_dt.date]:
     """Weeks with new counts, and weeks of the months with new costs."""
     counted = new_stock.where("reporting_date IS NOT NULL").select(week_start("reporting_date").alias("w")).distinct()
@@ -254,14 +265,9 @@ def _weeks_to_value(new_stock: DataFrame, new_cost: DataFrame) -> list[_dt.date]
     return sorted(r.w for r in counted.union(priced).distinct().collect())
 
 
-def read_refreshed_history(spark: SparkSession, table_path: str, before: _dt.date | None = None) -> DataFrame:
-    """The refreshed history (``REPORT_COLUMNS``) with ``last_changed``, the landing month that last changed the row.
-
-    With ``before``, the history as it was before that month's batch.
-    """
+def read_refreshed_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The refreshed history (``REPORT_COLUMNS``) with ``last_changed``, the landing month that last changed the row."""
     rows = spark.read.schema(f"{HISTORY_SCHEMA}, landed date").parquet(f"{table_path}/rows").where("report_week IS NOT NULL")
-    if before is not None:
-        rows = rows.where(F.col("landed") < F.lit(before)).coalesce(1)
     latest = rows.groupBy(*_KEY).agg(F.max(F.struct("landed", *_VALUES, "stock_growth")).alias("r"))
     return latest.select(*_KEY, *[f"r.{c}" for c in _VALUES], "r.stock_growth", F.col("r.landed").alias("last_changed"))
 
