@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ _SCALE = 20
 _LOW = np.uint64(1 << 31)
 _HEAD = struct.Struct("<4sIIII")
 _MAGIC = b"rIDs"
-# Distinct words a task remembers, and texts it splits at a time.
+# Distinct words a task remembers, and about how many bytes of texts it splits at a time.
 _KNOWN_WORDS = 1 << 19
-_TEXTS = 64
+_TEXT_BYTES = 1 << 22
+_PAST_LATIN = "\u0250"
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, data binary"
 
 
@@ -53,9 +55,10 @@ class Encoder:
 
     def __setstate__(self, source: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.source, self.known, self.tokenizer = source, {}, Tokenizer.from_str(source)
-        # Whether plain words may go straight to the merges: lower-cased, their final marks apart.
-        self.direct = self._ids("Abc.,!") == self._merged("abc") + self._ids(".,!")
+        self.source, self.known, self.merged, self.tokenizer = source, {}, {}, Tokenizer.from_str(source)
+        # Whether plain words may go straight to the merges, their final marks apart.
+        self.letters = self._plain_letters()
+        self.direct = self._ids("Abcé.,!") == self._merged("Abcé") + self._ids(".,!")
 
     @property
     def size(self) -> int:
@@ -64,38 +67,53 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _plain_letters(self) -> dict[int, str]:
+        """What the merges see of each Latin letter; a word of such letters is what its letters are."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not normal or not split:
+            return {}
+        lower = {c: normal.normalize_str(c) for c in map(chr, range(ord(_PAST_LATIN))) if c.isalpha()}
+        return {ord(c): "".join(x for x, _ in split.pre_tokenize_str(n)) for c, n in lower.items()}
+
     def _merged(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        seen = word.translate(self.letters)
+        if seen not in self.merged:
+            self.merged[seen] = array("I", [t.id for t in self.tokenizer.model.tokenize(seen)]).tobytes()
+        return self.merged[seen]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Adds the ids of new words to those known."""
         known, others = self.known, []
         for w in words:
             letters = w.rstrip(string.punctuation)
-            if self.direct and letters.isascii() and letters.isalpha():
+            if self.direct and letters.isalpha() and (letters.isascii() or max(letters) < _PAST_LATIN and "İ" not in letters):
                 marks = w[len(letters) :]
                 if marks not in known:
                     known[marks] = self._ids(marks)
-                known[w] = self._merged(letters.lower()) + known[marks]
+                known[w] = self._merged(letters) + known[marks]
             else:
                 others.append(w)
         for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[w] = array("I", e.ids).tobytes()
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers, followed by the end id."""
+    def ids(self, text: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, followed by the end id."""
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        known, rows, end = self.known, [], END_ID.to_bytes(4, "little")
-        for t in texts:
-            words = t.replace("\n", " ").split(" ")
-            found = [*map(known.get, words), end]
-            rows.append((found, [(i, words[i]) for i, x in enumerate(found) if x is None]))
-        self._learn({w for _, gaps in rows for _, w in gaps})
-        for found, gaps in rows:
-            for i, w in gaps:
-                found[i] = known[w]
-        return [b"".join(found) for found, _ in rows]
+            self.merged.clear()
+        words = pc.split_pattern(pc.replace_substring(text, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn([w for w in distinct if w not in self.known])
+        found = [self.known[w] for w in distinct]
+
+        # Row i of the table, from first[i] on, holds the n[i] ids of distinct word i.
+        table, n = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, sizes = np.cumsum(n) - n, n[code]
+        word_ends = np.cumsum(sizes)
+        ids = table[np.repeat(first[code] - word_ends + sizes, sizes) + np.arange(sizes.sum())]
+        ends = np.r_[0, word_ends][np.cumsum(pc.list_value_length(words).to_numpy())]
+        return np.split(np.insert(ids, ends, END_ID), ends[:-1] + np.arange(1, len(ends)))
 
 
 class Coder:
@@ -177,16 +195,18 @@ def id_blocks(docs: DataFrame, encoder: Encoder) -> DataFrame:
         part, block, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def full() -> pa.RecordBatch:
-            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in ids], "data": b"".join(ids)}
+            row = {"part": part, "block": block, "doc_ids": doc_ids, "lengths": [len(x) for x in ids], "data": np.concatenate(ids).tobytes()}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for b in batches:
-            for i in range(0, b.num_rows, _TEXTS):
-                some = b.slice(i, _TEXTS)
-                for key, x in zip(some.column("doc_id").to_pylist(), shared.value.ids(some.column("text").to_pylist()), strict=True):
+            run = np.cumsum(pc.binary_length(b.column("text")).to_numpy(), dtype=np.int64) // _TEXT_BYTES
+            starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], b.num_rows], strict=True):
+                some = b.slice(start, end - start)
+                for key, x in zip(some.column("doc_id").to_pylist(), shared.value.ids(some.column("text")), strict=True):
                     doc_ids.append(key)
                     ids.append(x)
-                    size += len(x) // 4
+                    size += len(x)
                     if size >= BLOCK_IDS:
                         yield full()
                         block, doc_ids, ids, size = block + 1, [], [], 0
