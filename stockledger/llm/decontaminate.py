@@ -22,7 +22,8 @@ from stockledger.llm.rows import whole_text, written
 
 WINDOW_WORDS = 10
 # Benchmark text one pass over the documents looks for; larger benchmarks take several passes.
-BLOCK_BYTES = 32 << 20
+# An index takes about 40 times its text in memory.
+BLOCK_BYTES = 8 << 20
 # Lower-cases ASCII letters and turns ASCII characters other than letters and digits into spaces.
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
@@ -41,15 +42,19 @@ class WindowIndex:
     """Windows of some items, found by their rarest word."""
 
     def __init__(self, items: list[tuple[str, bytes]], counts: dict[bytes, int], size: int):
-        self.items: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
+        self.items: dict[tuple[bytes, ...], tuple[str, ...]] = {}
         self.places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
+        one: dict[bytes, bytes] = {}  # windows share their words and, mostly, their ids
         for item_id, text in items:
-            for window in item_windows(words_of(text), size):
-                self.items[window].add(item_id)
+            own = (item_id,)
+            for window in item_windows([one.setdefault(w, w) for w in words_of(text)], size):
+                ids = self.items.setdefault(window, own)
+                if item_id not in ids:
+                    self.items[window] = ids + own
         for window in self.items:
             rare = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i]))
             self.places[window[rare]].add((rare, len(window)))
-        self.items, self.places = dict(self.items), dict(self.places)
+        self.places = dict(self.places)
 
     def search(self, words: list[bytes]) -> tuple[list[int], list[str]]:
         """Positions of words inside any window, and the items those windows belong to."""
@@ -59,7 +64,7 @@ class WindowIndex:
                 start = at - before
                 if 0 <= start <= len(words) - length and (ids := self.items.get(tuple(words[start : start + length]))):
                     hit.update(range(start, start + length))
-                    found |= ids
+                    found.update(ids)
         return sorted(hit), sorted(found)
 
 
