@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, base_dir)``: ``base_dir`` holds the stock table
 ``brand{n}_weekly_stock`` and the cost table ``brand{n}_prod_cost`` of each
-source (sources 1 and 2 by default). Jobs tied to a report week take
+source (sources 1 and 2 by default). Reports also take, in its place, the
+:class:`~stockledger.sources.CleanTables` of a clean load or a list of sources
+read by table name. Jobs tied to a report week take
 ``as_of``; the scheduled report runs for :data:`REPORT_AS_OF`.
 
 Jobs are lazy except where noted (the ABC classes checkpoint once, and the table and streaming jobs
@@ -19,16 +21,18 @@ from pyspark.sql import functions as F
 from stockledger.functions.calendar import midnight
 from stockledger.operators import costing, growth, products, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
-from stockledger.sources import read_sources, scan_product_cost, scan_weekly_stock
+from stockledger.sources import CleanTables, Source, read_clean_tables, read_sources, scan_product_cost, scan_weekly_stock
 
 # The report date of the scheduled run; pass ``as_of`` to report another week.
 REPORT_AS_OF = "2026-04-01"
 YEAR_WEEKS = 52
 
 
-def load(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Typed stock and cost rows of every source under ``base_dir``."""
-    sources = read_sources(spark, base_dir)
+def load(spark: SparkSession, base_dir: str | CleanTables | list[Source]) -> tuple[DataFrame, DataFrame]:
+    """Typed stock and cost rows of every source in a folder, of clean tables, or of given sources."""
+    if isinstance(base_dir, CleanTables):
+        return read_clean_tables(spark, base_dir.stock, base_dir.cost)
+    sources = read_sources(spark, base_dir) if isinstance(base_dir, str) else base_dir
     return scan_weekly_stock(sources), scan_product_cost(sources)
 
 
@@ -84,14 +88,7 @@ def prior_week_filter_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF
 
 
 def _costed_in_weeks(stock: DataFrame, cost: DataFrame, weeks) -> DataFrame:
-    from stockledger.functions.calendar import month_ranges, months_of_weeks, week_range
-
-    cond = F.lit(False)
-    for w in weeks:
-        cond = cond | week_range("reporting_date", w)
-    return costing.costed_stock(
-        stock.where(cond), cost.where(month_ranges("month_start_date", months_of_weeks(weeks)))
-    )
+    return costing.costed_stock(*valuation.limited_to_weeks(stock, cost, weeks))
 
 
 # --- the growth report ---------------------------------------------------------

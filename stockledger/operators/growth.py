@@ -266,12 +266,13 @@ def latest_snapshot_growth(stock: DataFrame, cost: DataFrame, as_of=None, weeks_
     values are added without further de-duplication. Brands, totals and NULL
     rules are those of :func:`growth_summary`.
     """
-    from stockledger.functions.calendar import month_ranges, month_start, months_of_weeks, week_range
+    from stockledger.functions.calendar import month_start
     from stockledger.operators.snapshots import latest_monthly_cost, latest_weekly_snapshot
+    from stockledger.operators.valuation import limited_to_weeks
 
     current, prior = report_weeks(as_of, weeks_back)
-    snaps = latest_weekly_snapshot(stock.where(week_range("reporting_date", current) | week_range("reporting_date", prior)))
-    costs = latest_monthly_cost(cost.where(month_ranges("month_start_date", months_of_weeks([current, prior]))))
+    stock, cost = limited_to_weeks(stock, cost, [current, prior])
+    snaps, costs = latest_weekly_snapshot(stock), latest_monthly_cost(cost)
     rows = snaps.withColumn("cost_month", month_start("reporting_date")).join(
         costs, ["source", "sku", "cost_month"], "inner"
     )

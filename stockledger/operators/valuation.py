@@ -35,6 +35,23 @@ LINE_COLUMNS = ["brand", "sku", "available_stock", "reporting_week", "prod_cost"
 VALUE_TYPE = "decimal(35,4)"
 
 
+def limited_to_weeks(stock: DataFrame, cost: DataFrame, weeks: list[_dt.date]) -> tuple[DataFrame, DataFrame]:
+    """Stock of the given weeks, and costs of the months those weeks touch.
+
+    Both are ranges on the raw dates, which reach the Parquet scans. Tables
+    written by the clean load are partitioned by week and month; filtering the
+    partition columns too lets Spark skip whole folders.
+    """
+    months = months_of_weeks(weeks)
+    stock = stock.where(weeks_filter("reporting_date", weeks))
+    cost = cost.where(month_ranges("month_start_date", months))
+    if "reporting_week" in stock.columns:
+        stock = stock.where(F.col("reporting_week").isin(list(weeks))).drop("reporting_week")
+    if "cost_month" in cost.columns:
+        cost = cost.where(F.col("cost_month").isin(months)).drop("cost_month")
+    return stock, cost
+
+
 def costed_rows(
     stock: DataFrame,
     cost: DataFrame,
@@ -44,19 +61,11 @@ def costed_rows(
 ) -> DataFrame:
     """Costed stock rows reduced to line columns (repeats kept).
 
-    With ``weeks``, stock is limited to those weeks by ranges on the raw date
-    and costs to the months those weeks touch; both reach the Parquet scans.
+    With ``weeks``, only those are read (:func:`limited_to_weeks`).
     ``keep_arrival`` adds ``known_at``: when both count and cost had landed.
     """
     if weeks:
-        stock = stock.where(weeks_filter("reporting_date", weeks))
-        cost = cost.where(month_ranges("month_start_date", months_of_weeks(weeks)))
-        # Tables written by the clean load are partitioned by week and month;
-        # filtering the partition columns too lets Spark skip whole folders.
-        if "reporting_week" in stock.columns:
-            stock = stock.where(F.col("reporting_week").isin(list(weeks)))
-        if "cost_month" in cost.columns:
-            cost = cost.where(F.col("cost_month").isin(months_of_weeks(weeks)))
+        stock, cost = limited_to_weeks(stock, cost, weeks)
     s = keyed_stock(stock).select(
         "source",
         "sku",

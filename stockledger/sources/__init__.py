@@ -3,9 +3,11 @@
 from stockledger.sources.tables import (
     COST_COLUMNS,
     STOCK_COLUMNS,
+    CleanTables,
     Source,
     cost_table_path,
     read_clean_tables,
+    read_named_sources,
     read_sources,
     scan_product_cost,
     scan_weekly_stock,
@@ -17,9 +19,11 @@ from stockledger.sources.tables import (
 __all__ = [
     "COST_COLUMNS",
     "STOCK_COLUMNS",
+    "CleanTables",
     "Source",
     "cost_table_path",
     "read_clean_tables",
+    "read_named_sources",
     "read_sources",
     "scan_product_cost",
     "scan_weekly_stock",

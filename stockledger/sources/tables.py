@@ -57,6 +57,11 @@ def read_sources(
     ]
 
 
+def read_named_sources(spark: SparkSession, tables: dict[int, tuple[str, str]]) -> list[Source]:
+    """Sources from catalog tables or views: source id to the names of its stock and cost table."""
+    return [Source(sid, spark.table(stock), spark.table(cost)) for sid, (stock, cost) in tables.items()]
+
+
 def require_columns(df: DataFrame, columns: tuple[str, ...], what: str) -> None:
     """Raise ``ValueError`` naming any of ``columns`` missing from ``df``."""
     missing = [c for c in columns if c not in df.columns]
@@ -127,6 +132,14 @@ def scan_product_cost(sources: list[Source], strict: bool = True) -> DataFrame:
     return _union([typed_cost(s.cost, s.source_id, strict) for s in sources])
 
 
+@dataclass(frozen=True)
+class CleanTables:
+    """Paths of the stock and the cost table that a clean load wrote."""
+
+    stock: str
+    cost: str
+
+
 def read_clean_tables(spark: SparkSession, stock_path: str, cost_path: str) -> tuple[DataFrame, DataFrame]:
     """Typed stock and cost rows from the tables a clean load wrote.
 

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from stockledger import jobs
-from stockledger.operators.growth import growth_summary
 from stockledger.plans.loads import load_clean
-from stockledger.sources import read_sources
+from stockledger.sources import CleanTables, read_named_sources, read_sources
 
 
 def _plan(df) -> str:
@@ -37,17 +36,27 @@ def test_costing_joins_on_source_sku_and_month(spark, base):
     assert join_lines and all("_month" in line and "source" in line and "sku" in line for line in join_lines)
 
 
-def test_report_over_clean_tables_prunes_partitions(spark, base, tmp_path):
-    src = read_sources(spark, base)
-    from stockledger.sources import read_clean_tables
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
 
-    load_clean(spark, src, str(tmp_path / "stock"), "stock")
-    load_clean(spark, src, str(tmp_path / "cost"), "cost")
-    stock_clean, cost_clean = read_clean_tables(spark, str(tmp_path / "stock/clean"), str(tmp_path / "cost/clean"))
-    df = growth_summary(stock_clean, cost_clean, "2026-04-01")
-    plan = _plan(df)
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert any("PartitionFilters: [reporting_week" in line and " IN (" in line for line in scans)
-    assert any("PartitionFilters: [cost_month" in line and " IN (" in line for line in scans)
-    raw = growth_summary(*jobs.load(spark, base), "2026-04-01")
-    assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+def test_reports_over_clean_tables_prune_partitions(spark, base, tmp_path):
+    sources = read_sources(spark, base)
+    load_clean(spark, sources, str(tmp_path / "stock"), "stock")
+    load_clean(spark, sources, str(tmp_path / "cost"), "cost")
+    clean = CleanTables(str(tmp_path / "stock/clean"), str(tmp_path / "cost/clean"))
+    for job in (jobs.stock_growth_job, jobs.growth_summary_job, jobs.current_week_filter_job, jobs.latest_snapshot_growth_job):
+        df = job(spark, clean)
+        scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
+        for column in ("reporting_week", "cost_month"):
+            assert any(f"PartitionFilters: [{column}" in x or f"PartitionFilters: [isnotnull({column}" in x for x in scans), (job, column)
+        assert _rows(df) == _rows(job(spark, base))
+
+
+def test_report_over_tables_by_name(spark, base):
+    names = {}
+    for s in read_sources(spark, base):
+        names[s.source_id] = f"counts_{s.source_id}", f"prices_{s.source_id}"
+        s.stock.createOrReplaceTempView(names[s.source_id][0])
+        s.cost.createOrReplaceTempView(names[s.source_id][1])
+    assert _rows(jobs.growth_summary_job(spark, read_named_sources(spark, names))) == _rows(jobs.growth_summary_job(spark, base))
