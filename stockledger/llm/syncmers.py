@@ -3,9 +3,10 @@
 A text is read as tokens (words, long ones in parts). Of every ``TOKENS``
 consecutive tokens those are anchors whose smallest inner pair, by hash, is the
 first or the last one. Whether a run of tokens is an anchor depends on the run
-alone, so texts that share a passage share its anchors wherever it stands. The
-fingerprint is the sorted set of the smallest anchor hashes, whose overlap
-estimates how much of their anchors two texts share.
+alone, so texts that share a passage share its anchors wherever it stands, and
+any ``2 * TOKENS - 3`` tokens in a row hold one at least. The fingerprint is
+every anchor with its position: common anchors show which passages two texts
+share and where, and their share tells how alike the texts are.
 """
 
 from __future__ import annotations
@@ -15,43 +16,46 @@ from pyspark.sql import functions as F
 
 from stockledger.llm.rows import id_and_text, with_next, with_range_heads
 
-TOKENS = 4
-FINGERPRINT_SIZE = 64
+# Even. About 2 of TOKENS - 1 runs are anchors, so longer runs make smaller fingerprints.
+TOKENS = 8
 DOCS_PER_RANGE = 10_000
 
 
 def anchor_positions(pairs: Column) -> Column:
     """Token positions of the anchors, given the hashes of all neighbouring token pairs."""
-    runs = F.when(F.size(pairs) > 2, F.sequence(F.lit(0), F.size(pairs) - 3)).otherwise(F.array().cast("array<int>"))
-    return F.filter(runs, lambda i: ~((pairs[i + 1] < pairs[i]) & (pairs[i + 1] < pairs[i + 2])))
+    last = TOKENS - 2
+    runs = F.when(F.size(pairs) > last, F.sequence(F.lit(0), F.size(pairs) - 1 - last)).otherwise(F.array().cast("array<int>"))
+    return F.filter(runs, lambda i: F.least(pairs[i], pairs[i + last]) <= F.least(*[pairs[i + k] for k in range(1, last)]))
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with the anchor fingerprint of column ``text`` as ``name``, an ascending array of 32-bit numbers.
+    """``df`` with the anchors of column ``text`` as ``name``, an array of numbers in text order.
 
-    Texts of under ``TOKENS`` tokens have one anchor, the whole of them; empty
-    and blank ones have none.
+    The upper 32 bits of a number are the anchor's hash, the lower ones the
+    position of its first token. Texts too short to have an anchor have one,
+    the whole of them; empty and blank ones have none.
     """
     tokens = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,8}"), F.lit(0)), lambda t: F.xxhash64(t))
     df = df.withColumn("_tokens", tokens)
     follow = F.slice("_tokens", F.lit(2), F.greatest(F.size("_tokens") - 1, F.lit(0)))
     pairs = F.zip_with(F.slice("_tokens", F.lit(1), F.greatest(F.size("_tokens") - 1, F.lit(0))), follow, lambda a, b: F.xxhash64(a, b))
     df = df.withColumn("_pairs", pairs)
-    p = F.col("_pairs")
-    anchors = F.transform(anchor_positions(p), lambda i: F.shiftrightunsigned(F.xxhash64(p[i], p[i + 2]), 32))
-    short = F.when(F.size("_tokens") > 0, F.array(F.shiftrightunsigned(F.xxhash64("_tokens"), 32))).otherwise(F.array().cast("array<bigint>"))
-    chosen = F.when(F.size("_tokens") >= TOKENS, anchors).otherwise(short)
-    return df.withColumn(name, F.slice(F.sort_array(F.array_distinct(chosen)), 1, FINGERPRINT_SIZE)).drop("_tokens", "_pairs")
+    p, upper = F.col("_pairs"), F.lit(-1 << 32)
+    df = df.withColumn("_anchors", F.transform(anchor_positions(p), lambda i: F.xxhash64(*[p[i + k] for k in range(0, TOKENS - 1, 2)]).bitwiseAND(upper) + i))
+    whole = F.when(F.size("_tokens") > 0, F.array(F.xxhash64("_tokens").bitwiseAND(upper))).otherwise(F.array().cast("array<bigint>"))
+    return df.withColumn(name, F.when(F.size("_anchors") > 0, F.col("_anchors")).otherwise(whole)).drop("_tokens", "_pairs", "_anchors")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Estimated share of common anchors, 0 to 1; two texts without anchors are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, FINGERPRINT_SIZE)
-    return F.when(F.size(union) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union))
+    """Share of common anchors, wherever they stand, 0 to 1; two texts without anchors are alike."""
+    a, b = (F.transform(f, lambda x: F.shiftright(x, 32)) for f in (a, b))
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
 def as_text(fingerprint: str) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), "")
+    """16 hexadecimal digits per anchor: 8 of its hash, 8 of its position."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def id_range(df: DataFrame, docs_per_range: int = DOCS_PER_RANGE) -> Column:
@@ -70,7 +74,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     near_next``. A null text is an empty one; a lone document follows itself.
     """
     docs = id_and_text(docs)
-    rows = with_range_heads(docs.withColumn("range", id_range(docs)), "range", ["doc_id"])
+    # Fingerprints are made after the shuffle, which carries texts only.
+    rows = with_range_heads(docs.withColumn("range", id_range(docs)), "range", ["doc_id"]).repartition("range")
     df = with_next(with_fingerprint(rows, "text", "f"), "range", ["doc_id"], ["text", "f"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), F.coalesce(F.substring("next.text", F.lit(1), half), F.lit("")))
