@@ -18,7 +18,7 @@ from stockledger.llm.quality import learn_quality, score_quality
 from stockledger.llm.queries import held_out
 from stockledger.llm.rows import read_table, written
 from stockledger.llm.secrets import redact_secrets, scan_secrets
-from stockledger.llm.simhash import near_duplicate_groups
+from stockledger.llm.simhash import one_of_each_group
 from stockledger.session import new_run_dir
 
 
@@ -30,8 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    copies = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import connected_components
-from stockledger.llm.rows import id_and_text, written
+from stockledger.llm.rows import id_and_text, whole_text, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -65,22 +65,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     others. Rows repeated with one id keep their number. Equal fingerprints
     are merged before anything is compared, so copies cost no pairs.
     """
+    prints = _grouped(docs, shingle_words, max_bits)
+    groups = written(prints.groupBy("root").agg(F.min("doc_id").alias("component_id")), "simhash_groups")
+    return prints.join(groups, "root").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs(doc_id, text)`` per group of near duplicates: the smallest id, then the smallest hash of id and text.
+
+    Holds for repeated ids too, with equal or different texts. A null id is
+    the largest.
+    """
+    ids = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = _grouped(docs).groupBy("root").agg(F.min(ids)["row"].alias("_row")).select("_row")
+    return docs.withColumn("_row", _row_hash()).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+
+
+def _row_hash() -> Column:
+    return F.unhex(F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.lit(" "), whole_text()), 256))
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id, row, fp, root`` for every row: the hash of id and text, the fingerprint, and the smallest one reachable over links."""
 
     @F.arrow_udf("long")
     def fingerprint(text: pa.Array) -> pa.Array:
         return pa.array([simhash(t, shingle_words) for t in text.cast(pa.binary()).to_pylist()], pa.int64())
 
-    prints = written(id_and_text(docs).select("doc_id", fingerprint("text").alias("fp")), "simhash")
-    nodes = written(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "simhash_nodes")
-    links = near_links(nodes.select("fp"), max_bits)
-    ids = links.join(nodes.toDF("fp", "a"), "fp").join(nodes.toDF("other", "b"), "other").select("a", "b")
-    roots = connected_components(ids)
-    groups = written(
-        nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id")), "simhash_groups"
-    )
-    return prints.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    prints = written(id_and_text(docs).select("doc_id", _row_hash().alias("row"), fingerprint("text").alias("fp")), "simhash")
+    links = near_links(written(prints.select("fp").distinct(), "simhash_nodes"), max_bits)
+    roots = connected_components(links.toDF("a", "b")).toDF("fp", "root")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:

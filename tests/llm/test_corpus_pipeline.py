@@ -18,3 +18,11 @@ def test_each_stage_keeps_the_columns_and_drops_rows_only(spark, data_dir, folde
         assert 0 < docs.count() <= before.count()
         assert docs.join(before, "doc_id", "left_anti").count() == 0
         assert docs.columns == columns or name == "pieces"
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{word}{i}" for i in range(50)) for word in ("river", "moon", "ink"))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (1, c), (None, c), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (1, c), (None, "alone")], key=str)
