@@ -58,11 +58,13 @@ def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RUL
     """
     spark = docs.sparkSession
     versions = written(id_and_text(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("blob")), "blobs")
-    wanted = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).withColumn("rule", F.explode(F.array(*[F.lit(r.version) for r in rules])))
+    # One row per content is scanned: that of its smallest id, any id (here -1) standing for null.
+    some_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("at")
+    wanted = versions.groupBy("blob").agg(F.min(some_id).alias("at")).withColumn("rule", F.explode(F.array(*[F.lit(r.version) for r in rules])))
     known = read_or_none(spark, ledger_dir)
     if known is not None:
         wanted = wanted.join(known.select("blob", "rule"), ["blob", "rule"], "left_anti")
-    unseen = wanted.groupBy("doc_id", "blob").agg(F.collect_set("rule").alias("rules"))
+    unseen = wanted.groupBy("blob", "at").agg(F.collect_set("rule").alias("rules"))
 
     @F.arrow_udf("array<struct<rule:string,starts:array<int>,ends:array<int>>>")
     def scan(text: pa.Array, todo: pa.Array) -> pa.Array:
@@ -73,9 +75,8 @@ def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RUL
         return pa.array(found, scan_type)
 
     scan_type = pa.list_(pa.struct([("rule", pa.string()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))]))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    # A repeated id can hold several texts; only the one with this content is scanned under its address.
-    rows = texts.join(unseen, "doc_id").where(F.unhex(F.sha2("text", 256)) == F.col("blob"))
+    texts = docs.select(some_id, F.unhex(F.sha2(whole_text(), 256)).alias("blob"), whole_text().alias("text"))
+    rows = texts.join(unseen, ["blob", "at"]).dropDuplicates(["blob", "at"])
     rows.select("blob", F.explode(scan("text", "rules")).alias("f")).select("blob", "f.*").write.mode("append").parquet(ledger_dir)
 
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.version), F.lit(i))])
