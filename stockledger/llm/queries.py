@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.decontaminate import find_benchmark
+from stockledger.llm.filter_audit import audit_filters, failed_sets
 from stockledger.llm.pages import extract_text
 from stockledger.llm.pieces import Pieces, decode_documents, encode_documents, model_path
 from stockledger.llm.quality import learn_quality, score_quality
@@ -17,11 +18,16 @@ from stockledger.llm.repeats import remove_repeats
 from stockledger.llm.rows import id_and_text, read_table
 from stockledger.llm.secrets import RULES, scan_secrets
 from stockledger.llm.simhash import near_duplicate_groups
+from stockledger.llm.source_audit import compare_sources, term_counts
 from stockledger.llm.syncmers import fingerprint_edits
+from stockledger.llm.token_counts import MergeCounter, count_tokens
 from stockledger.llm.token_files import Encoder, read_token_files, tokenizer_path, write_token_files
 from stockledger.llm.urls import filter_urls, path_of
 from stockledger.session import new_run_dir
 
+# Documents of more tokens do not fit the context of the model to be trained.
+TOKEN_LIMIT = 4096
+
 
 def held_out() -> Column:
     """Documents kept from training, to measure the classifier on."""
@@ -119,3 +125,19 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, over_limit`` for every document, by the SentencePiece model in ``TOKENIZER_DIR``."""
+    counted = count_tokens(read_table(spark, base_dir, "documents"), MergeCounter.read(model_path()))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms mark each source."""
+    return compare_sources(*term_counts(read_table(spark, base_dir, "documents")))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of all 120 orders."""
+    return audit_filters(failed_sets(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")))
