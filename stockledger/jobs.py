@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import midnight
-from stockledger.operators import costing, growth, products, quality, ranking, sketches, snapshots, timeseries, valuation
+from stockledger.operators import costing, drivers, growth, products, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
 from stockledger.sources import CleanTables, Source, read_clean_tables, read_sources, scan_product_cost, scan_weekly_stock
 
 # The report date of the scheduled run; pass ``as_of`` to report another week.
 REPORT_AS_OF = "2026-04-01"
 YEAR_WEEKS = 52
+# The landing month whose loads were faulty.
+WITHDRAWN_MONTH = "2025-11"
 
 
 def load(spark: SparkSession, base_dir: str | CleanTables | list[Source]) -> tuple[DataFrame, DataFrame]:
@@ -533,6 +535,22 @@ def stock_aging_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> D
     return products.stock_aging(*load(spark, base_dir), as_of)
 
 
+def growth_drivers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Segments that drive the year-over-year change, from whole sources down to single products."""
+    return drivers.growth_drivers(*load(spark, base_dir), *report_weeks(as_of, YEAR_WEEKS))
+
+
+def withdraw_load_job(spark: SparkSession, base_dir: str, month: str = WITHDRAWN_MONTH) -> DataFrame:
+    """Lands all rows by landing month, then takes one month back out of the brand-week values."""
+    from stockledger.plans.withdrawals import land_loads, read_values, withdraw_load
+
+    path = _out(spark, "withdraw_load")
+    stock, cost = (rows.withColumn("load", F.date_format("loaded_at", "yyyy-MM")) for rows in load(spark, base_dir))
+    land_loads(spark, path, stock, cost)
+    withdraw_load(spark, path, month)
+    return read_values(spark, path)
+
+
 def _paths(base_dir: str):
     from stockledger.sources.tables import DEFAULT_SOURCES, cost_table_path, stock_table_path
 

@@ -715,3 +715,48 @@ SELECT w AS report_week, brand, t AS is_total, CAST(arg_max((py,), m)[1] AS DECI
        MAX(m) FILTER (WHERE changed) AS last_changed
 FROM steps GROUP BY w, brand, t
 """
+
+_LANDED = "loaded_at < TIMESTAMP '2025-11-01' OR loaded_at >= TIMESTAMP '2025-12-01'"
+
+# The brand-week values without anything that landed in November 2025.
+WITHDRAW_LOAD_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+left_lines AS (
+    SELECT DISTINCT s.brand, s.sku, s.quantity, c.cost, year(s.reporting_date) AS year,
+           CAST(date_trunc('week', CAST(s.reporting_date AS DATE)) AS DATE) AS reporting_week
+    FROM (SELECT * FROM stock WHERE {_LANDED}) s
+    JOIN (SELECT * FROM cost WHERE {_LANDED}) c
+      ON s.source = c.source AND s.sku = c.sku
+     AND date_trunc('month', CAST(s.reporting_date AS DATE)) = date_trunc('month', c.month_start_date)
+)
+SELECT brand, reporting_week, CAST(SUM(quantity * cost) AS DECIMAL(35,4)) AS inventory_value, COUNT(*) AS lines
+FROM left_lines GROUP BY brand, reporting_week
+"""
+
+_ATTRIBUTES = ("source", "brand", "sku", "cost_band", "presence")
+
+# Every combination of attributes over all lines; one left open must differ between lines or be missing in some.
+GROWTH_DRIVERS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+l AS (
+    SELECT *, available_stock * prod_cost AS v, reporting_week = {CURRENT_WEEK} AS now
+    FROM (SELECT DISTINCT source, brand, sku, available_stock, reporting_week, prod_cost, year FROM costed
+          WHERE reporting_week IN ({CURRENT_WEEK}, {PRIOR_YEAR_WEEK}))
+    WHERE available_stock * prod_cost IS NOT NULL
+),
+a AS (
+    SELECT source, brand, sku, v, now,
+           CASE WHEN MAX(prod_cost) OVER p < 10 THEN 'low' WHEN MAX(prod_cost) OVER p < 50 THEN 'mid' ELSE 'high' END AS cost_band,
+           CASE WHEN bool_and(now) OVER p THEN 'new' WHEN bool_or(now) OVER p THEN 'both' ELSE 'gone' END AS presence
+    FROM l WINDOW p AS (PARTITION BY source, sku)
+),
+t AS (SELECT SUM(v) AS total FROM a WHERE NOT now),
+g AS (
+    SELECT {", ".join(_ATTRIBUTES)}, COALESCE(SUM(v) FILTER (NOT now), 0) AS py, COALESCE(SUM(v) FILTER (now), 0) AS pw
+    FROM a GROUP BY CUBE ({", ".join(_ATTRIBUTES)})
+    HAVING {" AND ".join(f"CASE WHEN GROUPING({c}) = 0 THEN {c} IS NOT NULL ELSE COUNT(DISTINCT a.{c}) <> 1 OR COUNT(a.{c}) < COUNT(*) END" for c in _ATTRIBUTES)}
+)
+SELECT {", ".join(_ATTRIBUTES)}, CAST(py AS DECIMAL(35,4)) AS prior_value, CAST(pw AS DECIMAL(35,4)) AS current_value,
+       CAST(pw - py AS DOUBLE) / CAST(total AS DOUBLE) AS contribution
+FROM g, t WHERE total > 0 AND 100 * ABS(pw - py) >= total
+"""

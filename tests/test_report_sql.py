@@ -69,6 +69,8 @@ PAIRS = {
     "report_revisions": (jobs.report_revisions_job, R.REPORT_REVISIONS_SQL),
     "product_brands": (jobs.product_brands_job, R.PRODUCT_BRANDS_SQL),
     "stock_aging": (jobs.stock_aging_job, R.STOCK_AGING_SQL),
+    "growth_drivers": (jobs.growth_drivers_job, R.GROWTH_DRIVERS_SQL),
+    "withdraw_load": (jobs.withdraw_load_job, R.WITHDRAW_LOAD_SQL),
     "stream_costed_stock": (jobs.stream_costed_stock_job, R.STREAM_COSTED_STOCK_SQL),
     "stream_stock_validation": (jobs.stream_stock_validation_job, R.STREAM_STOCK_VALIDATION_SQL),
     "stream_brand_week_value": (jobs.stream_brand_week_value_job, R.STREAM_BRAND_WEEK_VALUE_SQL),
