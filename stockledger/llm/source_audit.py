@@ -8,6 +8,7 @@ between every two sources, and between a source and its whole language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,7 +27,7 @@ TOP_TERMS = 50
 SMOOTHING = 5
 _NO_CAP = (1 << 31) - 1
 # Shares compared in one task at a time: sources of the language times terms.
-_BLOCK_CELLS = 1 << 20
+_BLOCK_CELLS = 1 << 16
 _VECTOR = "part string, v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 # What is no letter becomes a space, A to Z small; every byte of a letter beyond ASCII stays.
 _LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -41,6 +42,22 @@ def terms_of(text: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(text), offsets, letters))
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def distinct_terms_of(text: pa.Array) -> pa.Array:
+    """Each text's terms once, and the empty term."""
+    found = [[b"", *set(t.as_py().translate(_LETTERS).split())] for t in text.cast(pa.binary())]
+    return pa.array(found, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of sparse vectors by ``part``, batch by batch, as ``part, at, n``."""
+    for b in batches:
+        parts, at = b["part"].dictionary_encode(), b["indices"]
+        flat = {"code": parts.indices.take(pc.list_parent_indices(at)), "at": at.flatten(), "n": b["values"].flatten()}
+        sums = pa.table(flat).group_by(["code", "at"], use_threads=False).aggregate([("n", "sum")])
+        yield from pa.table({"part": parts.dictionary.take(sums["code"]), "at": sums["at"], "n": sums["n_sum"].cast(pa.int64())}).to_batches()
+
+
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:
     """Groups ``lang, part, docs`` and their counts ``lang, part, term, n`` of terms in ``min_docs`` documents of the language.
 
@@ -50,20 +67,19 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, D
     """
     spark = docs.sparkSession
     lang, part = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source"))
-    # The space gives each document the empty term, so no vocabulary is ever empty.
-    docs = docs.select(lang.alias("lang"), part.alias("part"), terms_of(F.concat(F.lit(" "), whole_text())).alias("terms"))
-    path_of = F.md5("lang").alias("key")
-    docs = written(docs.select("*", path_of), "terms", "zstd", partition_by="key")
+    docs = docs.select(lang.alias("lang"), part.alias("part"), whole_text().alias("text")).withColumn("key", F.md5("lang"))
+    docs = written(docs, "texts_by_language", partition_by="key")
     groups = written(docs.groupBy("key", "lang", "part").agg(F.count(F.lit(1)).alias("docs")), "term_groups")
     found = []
     for key, name in groups.groupBy("key", "lang").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("key", "lang").collect():
         own = docs.where(F.col("key") == key)
-        model = CountVectorizer(inputCol="terms", outputCol="v", minDF=min_docs, vocabSize=_NO_CAP).fit(own)
-        # Read back as plain arrays, which SQL functions can take apart.
-        vectors = written(model.transform(own).select("part", "v"), "term_vectors", "zstd", read_as=_VECTOR)
-        counts = vectors.select("part", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e")).groupBy("part", "e.indices").agg(F.sum(F.col("e.values").cast("long")).alias("n"))
-        vocabulary = spark.createDataFrame(pa.table({"indices": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())}))
-        found.append(written(counts.join(vocabulary, "indices").where("term <> ''").select(F.lit(name).alias("lang"), "part", "term", "n"), "term_counts"))
+        # A vocabulary needs a term's documents only. All have the empty term, so no vocabulary is ever empty.
+        model = CountVectorizer(inputCol="terms", outputCol="v", minDF=min_docs, vocabSize=_NO_CAP).fit(own.select(distinct_terms_of("text").alias("terms")))
+        # Read back as plain arrays, which other steps can take apart.
+        vectors = written(model.transform(own.select("part", terms_of("text").alias("terms"))).select("part", "v"), "term_vectors", read_as=_VECTOR)
+        counts = vectors.select("part", "v.indices", "v.values").mapInArrow(add_up, "part string, at int, n long").groupBy("part", "at").agg(F.sum("n").alias("n"))
+        vocabulary = spark.createDataFrame(pa.table({"at": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())}))
+        found.append(written(counts.join(vocabulary, "at").where("term <> ''").select(F.lit(name).alias("lang"), "part", "term", "n"), "term_counts"))
     empty = spark.createDataFrame([], "lang string, part string, term string, n long")
     return groups.drop("key"), reduce(DataFrame.union, found, empty)
 
@@ -81,12 +97,13 @@ def compare_sources(groups: DataFrame, counts: DataFrame, top_terms: int = TOP_T
     from those of each other source, in sum. Part ``term``: the ``top_terms``
     terms whose share exceeds the language's by most. Ties rank by item.
     """
-    kept = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
+    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    kept = whole.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "part").agg(F.sum("n").alias("total"))
     sizes = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("parts"))
     groups = groups.select("lang", "part").join(totals, ["lang", "part"], "left").join(sizes, "lang").join(kept, "lang", "left").fillna(0)
     shares = counts.join(groups, ["lang", "part"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
-    return _pairs(groups, shares).union(_terms(counts, shares, top_terms))
+    return _pairs(groups, shares).union(_terms(whole, shares, top_terms))
 
 
 def _ranked(df: DataFrame, kind: str) -> DataFrame:
@@ -94,8 +111,7 @@ def _ranked(df: DataFrame, kind: str) -> DataFrame:
     return df.select("lang", "source", F.lit(kind).alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
 
 
-def _terms(counts: DataFrame, shares: DataFrame, top_terms: int) -> DataFrame:
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+def _terms(whole: DataFrame, shares: DataFrame, top_terms: int) -> DataFrame:
     more = F.col("share") - _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
     found = shares.join(whole, ["lang", "term"]).select("lang", F.col("part").alias("source"), F.col("term").alias("item"), more.alias("value"))
     return _ranked(found.where("value > 0"), "term").where(F.col("rank") <= top_terms)
