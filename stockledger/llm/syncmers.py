@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.rows import id_and_text, with_next, with_range_heads
+from stockledger.llm.rows import id_and_text, with_next, with_range_heads, written
 
 # Even. About 2 of TOKENS - 1 runs are anchors, so longer runs make smaller fingerprints.
 TOKENS = 8
-DOCS_PER_RANGE = 10_000
 
 
 def anchor_positions(pairs: Column) -> Column:
@@ -58,13 +57,6 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
-def id_range(df: DataFrame, docs_per_range: int = DOCS_PER_RANGE) -> Column:
-    """Ascending numbers of equally wide ranges of ``doc_id``, of about ``docs_per_range`` documents where ids are dense."""
-    n, low, high = df.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * docs_per_range // max(n, 1))
-    return F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width))
-
-
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, with their likeness.
 
@@ -72,11 +64,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     replaced by as much of the next document's start. Returns ``doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next``. A null text is an empty one; a lone document follows itself.
+    Rows repeated with one id follow each other in the order of their texts' hashes.
     """
-    docs = id_and_text(docs)
+    docs, order = id_and_text(docs).withColumn("content", F.xxhash64("text")), ["doc_id", "content"]
+    # Spark draws the ranges from the ids that there are, so each holds about as many documents.
+    ranged = written(docs.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "documents_in_order", "zstd")
     # Fingerprints are made after the shuffle, which carries texts only.
-    rows = with_range_heads(docs.withColumn("range", id_range(docs)), "range", ["doc_id"]).repartition("range")
-    df = with_next(with_fingerprint(rows, "text", "f"), "range", ["doc_id"], ["text", "f"])
+    rows = with_range_heads(ranged, "range", order).repartition("range")
+    df = with_next(with_fingerprint(rows, "text", "f"), "range", order, ["text", "f"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), F.coalesce(F.substring("next.text", F.lit(1), half), F.lit("")))
     df = df.select("doc_id", F.length("text").cast("long").alias("n_chars"), "f", F.col("next.f").alias("next_f"), edited.alias("edited"))
