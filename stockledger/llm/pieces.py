@@ -70,8 +70,8 @@ class Pieces:
             self._processor = SentencePieceProcessor(model_proto=self.proto)
         return self._processor
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.processor.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self.processor.encode(text)
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)[1:]
@@ -154,7 +154,7 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x or []) for x in ids.to_pylist()], pa.string())
+        return pa.array([shared.value.decode(x.as_py() or []) for x in ids], pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))
 
@@ -162,7 +162,8 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 def _encoder(shared: Broadcast):
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.encode(text.to_pylist()), pa.list_(pa.int32()))
+        # One text at a time: lists of Python numbers take many times the room of the ids.
+        return pa.array([np.array(shared.value.encode(t.as_py()), np.int32) for t in text], pa.list_(pa.int32()))
 
     return encode
 
