@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import midnight
-from stockledger.operators import costing, drivers, growth, products, quality, ranking, sketches, snapshots, timeseries, valuation
+from stockledger.operators import bridge, costing, drivers, growth, positions, products, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
 from stockledger.sources import CleanTables, Source, read_clean_tables, read_sources, scan_product_cost, scan_weekly_stock
 
@@ -551,6 +551,26 @@ def withdraw_load_job(spark: SparkSession, base_dir: str, month: str = WITHDRAWN
     return read_values(spark, path)
 
 
+def growth_bridge_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """How the reported growth turns into the growth of corrected stock; writes the product table once for all steps."""
+    return bridge.growth_bridge(*load(spark, base_dir), product_brands_job(spark, base_dir), as_of, YEAR_WEEKS)
+
+
+def suspect_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts far out of line with the product's neighbouring counts, with the value at stake."""
+    return positions.suspect_counts(*load(spark, base_dir))
+
+
+def weekly_stock_positions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every product's weekly position as a table partitioned by ``reporting_week``."""
+    from stockledger.plans.storage import write_balanced
+
+    path = _out(spark, "weekly_stock_positions")
+    table = positions.weekly_stock_positions(*load(spark, base_dir))
+    write_balanced(table, path, "reporting_week")
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+
+
 def _paths(base_dir: str):
     from stockledger.sources.tables import DEFAULT_SOURCES, cost_table_path, stock_table_path
 
@@ -590,3 +610,12 @@ def stream_brand_week_value_job(spark: SparkSession, base_dir: str) -> DataFrame
     root = _out(spark, "stream_brand_week_value")
     stream_brand_week_value(spark, stock_paths, cost_paths, f"{root}/table", f"{root}/checkpoint")
     return read_brand_week_values(spark, f"{root}/table")
+
+
+def stream_missing_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raises alerts as stock lands for products not counted for four weeks; returns all alerts."""
+    from stockledger.streaming.missing_counts import read_missing_counts, stream_missing_counts
+
+    root = _out(spark, "stream_missing_counts")
+    stream_missing_counts(spark, _paths(base_dir)[0], f"{root}/table", f"{root}/checkpoint")
+    return read_missing_counts(spark, f"{root}/table")

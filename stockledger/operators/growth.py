@@ -73,6 +73,15 @@ def per_brand_periods(lines: DataFrame, current: _dt.date, prior: _dt.date, keys
     )
 
 
+def all_brand_periods(lines: DataFrame, current: _dt.date, prior: _dt.date) -> DataFrame:
+    """Current and prior value of every brand with a line in either week, the NULL brand included."""
+    week = F.col("reporting_week")
+    return lines.groupBy("brand").agg(
+        F.sum(F.when(week == F.lit(current), F.col("stock_value"))).cast(VALUE_TYPE).alias("inventory_pw_value"),
+        F.sum(F.when(week == F.lit(prior), F.col("stock_value"))).cast(VALUE_TYPE).alias("inventory_py_value"),
+    )
+
+
 def compare_periods(per_brand: DataFrame) -> DataFrame:
     """Adds the ratio ``pw_py_stock`` and the growth ``pw_py_percent``."""
     pw, py = F.col("inventory_pw_value"), F.col("inventory_py_value")
@@ -149,13 +158,7 @@ def growth_all_brands(stock: DataFrame, cost: DataFrame, as_of=None, weeks_back:
     (NULL current value) and its prior value counts in the total; the NULL
     brand holds both weeks' NULL-brand values.
     """
-    lines, current, prior = period_lines(stock, cost, as_of, weeks_back)
-    week = F.col("reporting_week")
-    per_brand = lines.groupBy("brand").agg(
-        F.sum(F.when(week == F.lit(current), F.col("stock_value"))).cast(VALUE_TYPE).alias("inventory_pw_value"),
-        F.sum(F.when(week == F.lit(prior), F.col("stock_value"))).cast(VALUE_TYPE).alias("inventory_py_value"),
-    )
-    return with_total(per_brand)
+    return with_total(all_brand_periods(*period_lines(stock, cost, as_of, weeks_back)))
 
 
 def source_growth(stock: DataFrame, cost: DataFrame, as_of=None, weeks_back: int = 52) -> DataFrame:

@@ -760,3 +760,94 @@ SELECT {", ".join(_ATTRIBUTES)}, CAST(py AS DECIMAL(35,4)) AS prior_value, CAST(
        CAST(pw - py AS DOUBLE) / CAST(total AS DOUBLE) AS contribution
 FROM g, t WHERE total > 0 AND 100 * ABS(pw - py) >= total
 """
+
+# A count is current for 28 days. A spell starts where one ends and no other is current, or with a first row that is older.
+STREAM_MISSING_COUNTS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+r AS (
+    SELECT DISTINCT source, sku, loaded_at AS a, reporting_date AS counted, reporting_date + INTERVAL 28 DAY AS z
+    FROM stock WHERE sku IS NOT NULL AND reporting_date IS NOT NULL
+),
+current_rows AS (SELECT * FROM r WHERE z > a),
+firsts AS (SELECT source, sku, MIN(a) AS a, arg_min(counted, (a, -epoch_us(counted))) AS counted FROM r GROUP BY source, sku),
+starts AS (
+    SELECT DISTINCT source, sku, z AS missing_from, counted AS last_count FROM current_rows x
+    WHERE NOT EXISTS (SELECT 1 FROM current_rows y WHERE y.source = x.source AND y.sku = x.sku AND y.a <= x.z AND y.z > x.z)
+    UNION ALL
+    SELECT source, sku, a, counted FROM firsts WHERE counted + INTERVAL 28 DAY <= a
+)
+SELECT s.source, s.sku, s.missing_from, s.last_count,
+       (SELECT MIN(a) FROM current_rows c WHERE c.source = s.source AND c.sku = s.sku AND c.a > s.missing_from) AS found_at
+FROM starts s JOIN (SELECT source, MAX(loaded_at) AS now FROM stock GROUP BY source) n ON n.source = s.source
+WHERE s.missing_from < n.now
+"""
+
+_LATEST_COSTS = """
+latest_costs AS (
+    SELECT source, sku, CAST(date_trunc('month', month_start_date) AS DATE) AS m, cost,
+           ROW_NUMBER() OVER (PARTITION BY source, sku, date_trunc('month', month_start_date)
+                              ORDER BY loaded_at DESC, cost DESC NULLS LAST) AS rn
+    FROM cost WHERE sku IS NOT NULL AND month_start_date IS NOT NULL
+)"""
+
+SUSPECT_COUNTS_SQL = f"""
+WITH snap AS ({LATEST_WEEKLY_SNAPSHOT_SQL}),
+{TYPED_TABLES_SQL.strip()}, {_LATEST_COSTS},
+numbered AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY source, sku ORDER BY reporting_week) AS no FROM snap WHERE quantity IS NOT NULL
+),
+judged AS (
+    SELECT a.source, a.sku, a.no, median(CAST(b.quantity AS DECIMAL(13,3))) AS usual
+    FROM numbered a JOIN numbered b ON a.source = b.source AND a.sku = b.sku AND b.no BETWEEN a.no - 4 AND a.no + 4 AND b.no <> a.no
+    GROUP BY a.source, a.sku, a.no HAVING COUNT(*) >= 4
+)
+SELECT n.source, n.sku, n.reporting_week, n.brand, n.quantity, CAST(j.usual AS DECIMAL(13,3)) AS usual_quantity,
+       CAST((n.quantity - CAST(j.usual AS DECIMAL(13,3))) * c.cost AS DECIMAL(27,5)) AS value_effect
+FROM numbered n JOIN judged j ON n.source = j.source AND n.sku = j.sku AND n.no = j.no
+LEFT JOIN latest_costs c ON c.rn = 1 AND c.source = n.source AND c.sku = n.sku AND c.m = date_trunc('month', n.reporting_date)
+WHERE j.usual > 0 AND (n.quantity >= 5 * j.usual OR 5 * n.quantity <= j.usual)
+"""
+
+# Every week of the calendar takes the last count of the product, if that is recent enough.
+WEEKLY_STOCK_POSITIONS_SQL = f"""
+WITH snap AS ({LATEST_WEEKLY_SNAPSHOT_SQL}),
+brands AS ({PRODUCT_BRANDS_SQL}),
+{TYPED_TABLES_SQL.strip()}, {_LATEST_COSTS},
+weeks AS (SELECT CAST(unnest(generate_series(MIN(reporting_week), MAX(reporting_week), INTERVAL 7 DAY)) AS DATE) AS w FROM snap),
+counts AS (SELECT * FROM snap WHERE quantity IS NOT NULL),
+standing AS (
+    SELECT w, c.*, CAST((w - c.reporting_week) / 7 AS INTEGER) AS carried,
+           ROW_NUMBER() OVER (PARTITION BY w, source, sku ORDER BY c.reporting_week DESC) AS latest
+    FROM weeks JOIN counts c ON w - c.reporting_week BETWEEN 0 AND 56
+),
+dated AS (SELECT *, CAST(date_trunc('month', reporting_date + to_days(7 * carried)) AS DATE) AS month FROM standing WHERE latest = 1)
+SELECT d.source, d.sku, d.w AS reporting_week, b.brand, d.quantity, d.carried AS weeks_carried, c.cost AS unit_cost,
+       CAST(d.quantity * c.cost AS DECIMAL(25,4)) AS stock_value
+FROM dated d LEFT JOIN brands b ON b.source = d.source AND b.sku = d.sku
+ASOF LEFT JOIN (SELECT * FROM latest_costs WHERE rn = 1) c ON c.source = d.source AND c.sku = d.sku AND c.m <= d.month
+"""
+
+_REPAIRED_TABLES = f"brands AS ({PRODUCT_BRANDS_SQL}),\n" + TYPED_TABLES_SQL.strip().replace("stock AS (", "landed AS (", 1).replace(
+    "\ncost AS (",
+    """
+stock AS (
+    SELECT l.source, b.brand, l.sku, l.reporting_date, l.quantity, l.loaded_at
+    FROM landed l LEFT JOIN brands b ON b.source = l.source AND b.sku = l.sku
+),
+cost AS (""",
+    1,
+)
+_VALUED_POSITIONS = f"""positions AS ({WEEKLY_STOCK_POSITIONS_SQL}),
+valued AS (SELECT brand, reporting_week, stock_value FROM positions WHERE stock_value IS NOT NULL)"""
+_BRIDGE = {
+    "reported": GROWTH_SUMMARY_SQL,
+    "brands": _growth(PRIOR_YEAR_WEEK, _REPAIRED_TABLES),
+    "counts": LATEST_SNAPSHOT_GROWTH_SQL.replace(TYPED_TABLES_SQL, _REPAIRED_TABLES),
+    "positions": _growth(PRIOR_YEAR_WEEK, _VALUED_POSITIONS),
+    "all_brands": GROWTH_ALL_BRANDS_SQL.replace(TYPED_TABLES_SQL, _VALUED_POSITIONS),
+}
+
+GROWTH_BRIDGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {step} AS step, '{name}' AS correction, brand, is_total, inventory_py_value, inventory_pw_value, pw_py_percent AS growth FROM ({sql})"
+    for step, (name, sql) in enumerate(_BRIDGE.items(), 1)
+)

@@ -71,6 +71,10 @@ PAIRS = {
     "stock_aging": (jobs.stock_aging_job, R.STOCK_AGING_SQL),
     "growth_drivers": (jobs.growth_drivers_job, R.GROWTH_DRIVERS_SQL),
     "withdraw_load": (jobs.withdraw_load_job, R.WITHDRAW_LOAD_SQL),
+    "growth_bridge": (jobs.growth_bridge_job, R.GROWTH_BRIDGE_SQL),
+    "suspect_counts": (jobs.suspect_counts_job, R.SUSPECT_COUNTS_SQL),
+    "weekly_stock_positions": (jobs.weekly_stock_positions_job, R.WEEKLY_STOCK_POSITIONS_SQL),
+    "stream_missing_counts": (jobs.stream_missing_counts_job, R.STREAM_MISSING_COUNTS_SQL),
     "stream_costed_stock": (jobs.stream_costed_stock_job, R.STREAM_COSTED_STOCK_SQL),
     "stream_stock_validation": (jobs.stream_stock_validation_job, R.STREAM_STOCK_VALIDATION_SQL),
     "stream_brand_week_value": (jobs.stream_brand_week_value_job, R.STREAM_BRAND_WEEK_VALUE_SQL),

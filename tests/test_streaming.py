@@ -17,7 +17,9 @@ from stockledger.streaming.stock_stream import (
     stream_costed_stock,
     stream_stock_validation,
 )
-from tests.compare import assert_same_bag
+from stockledger.operators.report_sql import STREAM_MISSING_COUNTS_SQL
+from stockledger.streaming import missing_counts
+from tests.compare import assert_same_bag, duckdb_rows
 
 EARLY_YEARS = (2023, 2024)
 LATE_YEARS = (2025, 2026, 2027)
@@ -86,3 +88,24 @@ def test_brand_week_stream_counts_late_rows_and_ignores_replays(spark, odd, tmp_
     expected = brand_week_value(valuation_lines(scan_weekly_stock(src), scan_product_cost(src)))
     got = read_brand_week_values(spark, table).select(*expected.columns)
     assert_same_bag(got.collect(), expected.collect())
+
+
+def test_missing_counts_are_raised_once_over_stops_and_repeated_batches(spark, odd, tmp_path):
+    """One year's rows land at a time; each batch after the first is begun, lost and repeated."""
+    land, table, ckpt = (str(tmp_path / n) for n in ("land", "table", "ckpt"))
+    years, raised = (2023, 2024, 2025, 2026), set()
+    for year in years:
+        paths = {s: _land(odd, land, s, (year,)) for s in (1, 2)}
+        missing_counts.stream_missing_counts(spark, paths, table, ckpt)
+        commits = sorted(os.listdir(os.path.join(ckpt, "commits")), key=lambda f: (len(f), f))
+        last = [f for f in commits if f.isdigit()][-1]
+        os.rename(os.path.join(ckpt, "commits", last), str(tmp_path / f"lost-{year}"))
+        crc = os.path.join(ckpt, "commits", f".{last}.crc")
+        if os.path.exists(crc):
+            os.rename(crc, str(tmp_path / f"lost-{year}.crc"))
+        missing_counts.stream_missing_counts(spark, paths, table, ckpt)
+        now = {(r.source, r.sku, r.missing_from) for r in missing_counts.read_missing_counts(spark, table).collect()}
+        assert raised <= now
+        raised = now
+    _, expected = duckdb_rows(odd, STREAM_MISSING_COUNTS_SQL)
+    assert_same_bag(missing_counts.read_missing_counts(spark, table).collect(), expected)
