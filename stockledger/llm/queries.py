@@ -105,13 +105,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all documents' token ids to files and describes each document as read back from them."""
     path = new_run_dir(spark, "token_files")
-    coder = write_token_files(read_table(spark, base_dir, "documents"), Encoder(tokenizer_path()), path)
+    write_token_files(read_table(spark, base_dir, "documents"), Encoder(tokenizer_path()), path)
 
     @F.arrow_udf("long")
     def checksum(ids: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(np.asarray(x.values, "<u4").tobytes()) for x in ids], pa.int64())
 
-    read = read_token_files(spark, path, coder)
+    read = read_token_files(spark, path)
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
 
 

@@ -100,9 +100,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Texts are UTF-8 bytes, a null text is an empty one. ``spans`` are the
     removed ranges, in order and apart; ``kept`` is the rest. A string counts
-    as earlier in a smaller ``doc_id`` or further left in the same document;
-    ids must be unique.
+    as earlier in a smaller ``doc_id`` or further left in the same document.
+    Rows with one id are documents of their own, in the order of their texts'
+    hashes; null ids come first.
     """
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty():
+        return _remove_repeats(docs)
+    order = ["doc_id", "content"]
+    docs = id_and_text(docs).withColumn("content", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    docs = written(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("no")), "numbered_texts", "zstd")
+    found = _remove_repeats(docs.select(F.col("no").alias("doc_id"), "text")).withColumnRenamed("doc_id", "no")
+    return found.join(docs.select("no", "doc_id"), "no").select("doc_id", *[c for c in found.columns if c != "no"])
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
+    """The same for ids that are unique and not null."""
 
     @F.arrow_udf("array<long>")
     def seeds(text: pa.Array) -> pa.Array:

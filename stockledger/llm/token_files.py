@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -216,27 +216,32 @@ def id_blocks(docs: DataFrame, encoder: Encoder) -> DataFrame:
     return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCKS)
 
 
-def write_token_files(docs: DataFrame, encoder: Encoder, path: str) -> Broadcast:
-    """Writes the ids of every row of ``docs(doc_id, text)`` to ``path``; returns the coder that reads them.
+def write_token_files(docs: DataFrame, encoder: Encoder, path: str) -> None:
+    """Writes the ids of every row of ``docs(doc_id, text)`` to ``path``, with the frequency table that decodes them.
 
     Null texts are empty; an empty text has the end id alone. Rows repeated
     with one id are written one after the other.
     """
+    spark = docs.sparkSession
     raw = written(id_blocks(id_and_text(docs), encoder), "token_ids", compression="zstd")
-    coder = docs.sparkSession.sparkContext.broadcast(Coder(count_ids(raw, encoder.size)))
+    counts = count_ids(raw, encoder.size)
+    spark.createDataFrame(pa.table({"id": np.arange(len(counts)), "n": counts})).coalesce(1).write.parquet(f"{path}/frequencies")
+    coder = spark.sparkContext.broadcast(Coder(counts))
 
     @F.arrow_udf("binary")
     def pack(data: pa.Array) -> pa.Array:
         return pa.array([coder.value.pack(np.frombuffer(x.as_buffer(), "<u4")) for x in data], pa.binary())
 
     # The blocks are dense already.
-    raw.withColumn("data", pack("data")).write.option("compression", "none").parquet(path)
-    return coder
+    raw.withColumn("data", pack("data")).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str, coder: Broadcast) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of every document in the files; ``start`` counts the ids before it."""
-    blocks = spark.read.schema(BLOCKS).parquet(path)
+    # One row per id of the vocabulary.
+    frequencies = spark.read.parquet(f"{path}/frequencies").orderBy("id").collect()
+    coder = spark.sparkContext.broadcast(Coder(np.array([r.n for r in frequencies], np.int64)))
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     # One row per written part: few enough for one task.
