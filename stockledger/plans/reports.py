@@ -229,7 +229,7 @@ def refresh_growth_history(
     weeks = _weeks_to_value(new_stock, new_cost) if finished else None
     lines = lines_with_arrival(stock, cost, weeks).withColumn("landed", F.trunc("known_at", "month"))
     added = lines.where(F.col("landed").isin(months)).groupBy("landed", "brand", "reporting_week").agg(F.sum("stock_value").cast(VALUE_TYPE).alias("value"))
-    overwrite_partitions(added.coalesce(1), f"{table_path}/_added", ["landed"])
+    overwrite_partitions(added.repartition("landed"), f"{table_path}/_added", ["landed"])
     added = spark.read.schema(added.schema).parquet(f"{table_path}/_added")
     changed = _changes_by_month(added, months, weeks_back).persist()
     # Ends each batch, so that one without changes is known to be finished.
