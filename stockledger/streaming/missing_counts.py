@@ -45,6 +45,8 @@ def spells(spans: DataFrame) -> DataFrame:
     out when it landed only matters as the first of its product, which is
     missing from then on. The last spell of a product has no ``found_at`` yet.
     """
+    # Later landings of one count add nothing, so they go before a product's rows meet.
+    spans = spans.groupBy(*_PRODUCT, "counted", "until").agg(F.min("landed").alias("landed"))
     in_order = Window.partitionBy(*_PRODUCT).orderBy("landed", F.desc("counted"))
     spans = spans.withColumn("no", F.row_number().over(in_order)).where("no = 1 OR until > landed")
     spans = spans.withColumn("end", F.struct(F.greatest("until", "landed").alias("at"), "counted"))
