@@ -64,8 +64,8 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window_words: int = WINDOW
     ``items`` has ``item_id`` and ``text``; an item of fewer words than a
     window is one window. Null texts have no words and neither hit nor are
     hit; a null ``item_id`` is the empty string. All columns and rows of
-    ``docs`` stay; columns with the three new names are replaced. Rows of
-    equal text are searched for once after the first pass.
+    ``docs`` stay; columns with the three new names are replaced. What the
+    first pass finds in repeated texts meets the benchmark once.
     """
     windows = written(_item_windows(items, window_words), "benchmark_windows")
     runs = written(_runs_of_known_shingles(docs, windows, table_bits), "benchmark_runs")
@@ -74,8 +74,9 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window_words: int = WINDOW
     none = {"hit_words": "array<int>", "item_ids": "array<string>"}
     new = {c: F.coalesce(F.col(f"_found.{c}"), F.array().cast(t)) for c, t in none.items()}
     found = found.select("text_key", F.struct(*none).alias("_found"))
-    joined = docs.withColumn("_key", _text_key()).join(found, F.col("_key") == F.col("text_key"), "left")
-    return joined.withColumns({"n_words": F.regexp_count(whole_text(), F.lit(WORD)), **new}).drop("_key", "text_key", "_found")
+    # Words are counted before the join, so a caller that needs no texts has none shuffled.
+    counted = docs.withColumns({"n_words": F.regexp_count(whole_text(), F.lit(WORD)), "_key": _text_key()})
+    return counted.join(found, F.col("_key") == F.col("text_key"), "left").withColumns(new).drop("_key", "text_key", "_found")
 
 
 def _text_key() -> Column:
