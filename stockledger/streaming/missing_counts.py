@@ -7,9 +7,9 @@ whose spell starts in between. All it needs from earlier batches are counts
 that had not run out yet, which are stored by the week in which they do, and
 the alerts that are still open.
 
-Each batch writes folders of its own (``batch_id=<n>``) in ``counts``,
-``alerts`` and ``clock`` and reads those of earlier batches only, so a batch
-that is repeated after a stop replaces its own output.
+Each batch writes folders of its own in ``counts``, ``alerts`` and ``clock`` and
+reads those of earlier batches only, so a batch that is repeated after a stop
+replaces its own output.
 """
 
 from __future__ import annotations
@@ -20,24 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import week_start
-from stockledger.plans.storage import read_or_none
 from stockledger.sources.tables import typed_stock
+from stockledger.streaming import batches
 from stockledger.streaming.stock_stream import read_stock_stream
 
 DAYS = 28
-_COUNTS = "source int, sku long, landed timestamp_ntz, counted timestamp_ntz, until timestamp_ntz, batch_id long, week date"
-_ALERTS = "source int, sku long, missing_from timestamp_ntz, last_count timestamp_ntz, found_at timestamp_ntz, batch_id long"
-_CLOCK = "source int, now timestamp_ntz, batch_id long"
+_COUNTS = "source int, sku long, landed timestamp_ntz, counted timestamp_ntz, until timestamp_ntz, week date"
+_ALERTS = "source int, sku long, missing_from timestamp_ntz, last_count timestamp_ntz, found_at timestamp_ntz"
+_CLOCK = "source int, now timestamp_ntz"
 _PRODUCT = ["source", "sku"]
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """What batches before ``batch_id`` stored."""
-    stored = read_or_none(spark, path)
-    rows = spark.createDataFrame([], schema) if stored is None else spark.read.schema(schema).parquet(path)
-    return rows.where(F.col("batch_id") < batch_id)
-
-
 def spells(spans: DataFrame) -> DataFrame:
     """Spells without a current count: ``source, sku, missing_from, last_count, found_at``.
 
@@ -71,15 +64,15 @@ def stream_missing_counts(
         until = (F.col("counted") + F.expr(f"INTERVAL {DAYS} DAYS")).alias("until")
         # A product counted many times is one row for each landing.
         landed = batch.groupBy(*_PRODUCT, F.col("loaded_at").alias("landed")).agg(F.max("reporting_date").alias("counted")).select("*", until)
-        landed.withColumn("week", week_start("until")).hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(f"{counts}/batch_id={batch_id}")
+        batches.write_batch(landed.withColumn("week", week_start("until")), counts, batch_id, "week")
 
-        before = {r.source: r.now for r in _earlier(spark, clock, _CLOCK, batch_id).groupBy("source").agg(F.max("now").alias("now")).collect()}
-        stored = spark.read.schema(_COUNTS).parquet(counts)
-        new = stored.where(F.col("batch_id") == batch_id)
+        before = {r.source: r.now for r in batches.read_batches(spark, clock, _CLOCK, batch_id - 1).groupBy("source").agg(F.max("now").alias("now")).collect()}
+        new = batches.read_batch(spark, counts, _COUNTS, batch_id)
+        stored = batches.read_batches(spark, counts, _COUNTS, batch_id - 1)
         now = before | {r.source: max(r.now, before.get(r.source, r.now)) for r in new.groupBy("source").agg(F.max("landed").alias("now")).collect()}
-        spark.createDataFrame(list(now.items()), "source int, now timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(f"{clock}/batch_id={batch_id}")
+        batches.write_batch(spark.createDataFrame(list(now.items()), _CLOCK).coalesce(1), clock, batch_id)
 
-        raised = []
+        raised = [spark.createDataFrame([], _ALERTS)]
         for source, at in now.items():
             since = before.get(source)
             own = F.col("source") == source
@@ -87,14 +80,13 @@ def stream_missing_counts(
             started = F.col("missing_from") < F.lit(at)
             if since is not None:
                 valid = (F.col("week") >= week_start(F.lit(since))) & (F.col("until") >= F.lit(since)) & (F.col("until") > F.col("landed"))
-                still_open = _alerts(_earlier(spark, alerts, _ALERTS, batch_id)).where(own & F.col("found_at").isNull())
+                still_open = _alerts(batches.read_batches(spark, alerts, _ALERTS, batch_id - 1)).where(own & F.col("found_at").isNull())
                 # An open alert stands for the counts before it.
                 still_open = still_open.select(*_PRODUCT, F.col("missing_from").alias("landed"), F.col("last_count").alias("counted"), F.col("missing_from").alias("until"))
-                spans = spans.select(still_open.columns).union(stored.where(own & valid & F.col("sku").isNotNull() & (F.col("batch_id") < batch_id)).select(still_open.columns)).union(still_open)
+                spans = spans.select(still_open.columns).union(stored.where(own & valid & F.col("sku").isNotNull()).select(still_open.columns)).union(still_open)
                 started &= (F.col("missing_from") >= F.lit(since)) | F.col("found_at").isNotNull()
             raised.append(spells(spans).where(started))
-        if raised:
-            reduce(DataFrame.union, raised).write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+        batches.write_batch(reduce(DataFrame.union, raised), alerts, batch_id)
 
     writer = stock.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,4 +102,4 @@ def _alerts(stored: DataFrame) -> DataFrame:
 
 def read_missing_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Every alert once: ``source, sku, missing_from, last_count, found_at``, the last NULL while it is open."""
-    return _alerts(spark.read.schema(_ALERTS).parquet(f"{table_path}/alerts"))
+    return _alerts(batches.read_all(spark, f"{table_path}/alerts", _ALERTS))

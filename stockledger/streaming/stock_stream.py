@@ -8,7 +8,8 @@ Each query keeps its progress in a checkpoint folder, and every sink is
 exactly-once: the file sink commits through its own log, and the
 ``foreachBatch`` sinks write each micro-batch into a folder named by its batch
 id with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it.
+output instead of adding to it. A backlog is taken up in several batches, of at
+most ``MAX_FILES`` files of each source.
 
 Late snapshots need no watermark: the brand-week values recompute the weeks a
 batch touches from all lines stored so far, so a row landing months late
@@ -28,6 +29,9 @@ from stockledger.operators.valuation import LINE_COLUMNS, VALUE_TYPE, brand_week
 from stockledger.plans.loads import _stock_with_reason
 from stockledger.plans.storage import overwrite_partitions, read_or_none
 from stockledger.sources.tables import typed_cost, typed_stock
+from stockledger.streaming import batches
+
+MAX_FILES = 1000
 
 
 def landing_glob(path: str) -> str:
@@ -66,13 +70,14 @@ def stream_costed_stock(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files: int | None = MAX_FILES,
 ):
     """Appends costed stock rows to the Parquet table at ``out_path``.
 
     A stream-static inner join on ``(source, sku, month)``; rows keep their
     repeats. Returns the started query (already finished with ``available_now``).
     """
-    streams = [typed_stock(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths)]
+    streams = [typed_stock(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths, max_files)]
     costed = costed_stock(_union(streams), _static_cost(spark, cost_paths))
     writer = costed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -89,13 +94,14 @@ def stream_stock_validation(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files: int | None = MAX_FILES,
 ):
     """Routes landing stock rows to a clean table and a quarantine table.
 
     Reasons are those of the clean load ('null_sku', 'null_date', 'bad_date').
     Each micro-batch writes ``batch_id=<n>`` folders in both tables.
     """
-    rows = _union([_stock_with_reason(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths)])
+    rows = _union([_stock_with_reason(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths, max_files)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = batch.where(F.col("reason").isNull()).select(
@@ -127,6 +133,19 @@ def read_batched_table(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.drop("batch_id")
 
 
+def _stock_lines(stock: DataFrame) -> DataFrame:
+    """What the valuation needs of each snapshot."""
+    return keyed_stock(stock).select(
+        "source",
+        "sku",
+        "_month",
+        "brand",
+        F.col("quantity").alias("available_stock"),
+        week_start("reporting_date").alias("reporting_week"),
+        F.year(day_of("reporting_date")).alias("year"),
+    )
+
+
 def stream_brand_week_value(
     spark: SparkSession,
     stock_paths: dict[int, str],
@@ -134,6 +153,7 @@ def stream_brand_week_value(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files: int | None = MAX_FILES,
 ):
     """Keeps inventory value per brand and week up to date as stock lands.
 
@@ -143,26 +163,18 @@ def stream_brand_week_value(
     at today's costs and replace those weeks in ``{table_path}/values``. A run
     that ends also takes up costs that landed without stock.
     """
-    streams = [typed_stock(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths)]
+    streams = [typed_stock(raw, sid) for sid, raw in read_stock_stream(spark, stock_paths, max_files)]
     stock = _union(streams)
     lines_path, values_path, costs_path = (f"{table_path}/{t}" for t in ("lines", "values", "costs"))
 
+    schema = _stock_lines(stock).schema
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        landed = keyed_stock(batch).select(
-            "source",
-            "sku",
-            "_month",
-            "brand",
-            F.col("quantity").alias("available_stock"),
-            week_start("reporting_date").alias("reporting_week"),
-            F.year(day_of("reporting_date")).alias("year"),
-        ).distinct()
-        path = f"{lines_path}/batch_id={batch_id}"
-        landed.hint("rebalance", "reporting_week").write.mode("overwrite").partitionBy("reporting_week").parquet(path)
-        stored = spark.read.schema(landed.schema).parquet(path)
-        revalue({r[0] for r in stored.select("reporting_week").distinct().collect()}, landed.schema)
-
-    def revalue(weeks: set, schema) -> None:
+        batches.write_batch(_stock_lines(batch).distinct(), lines_path, batch_id, "reporting_week")
+        stored = batches.read_batch(spark, lines_path, schema, batch_id)
+        revalue({r[0] for r in stored.select("reporting_week").distinct().collect()}, batch_id)
+
+    def revalue(weeks: set, last: int) -> None:
         raw = keyed_cost(_static_cost(spark, cost_paths))
         counts = {r[0]: r[1] for r in raw.groupBy("_month").count().collect()}
         before = read_or_none(spark, costs_path)
@@ -172,7 +184,7 @@ def stream_brand_week_value(
         if not weeks:
             return
         cost = raw.select("source", "sku", "_month", F.col("cost").alias("prod_cost")).distinct()
-        stored = spark.read.schema(schema).parquet(lines_path).where(F.col("reporting_week").isin(list(weeks)))
+        stored = batches.read_batches(spark, lines_path, schema, last).where(F.col("reporting_week").isin(list(weeks)))
         lines = stored.join(cost, ["source", "sku", "_month"]).select(*LINE_COLUMNS).distinct()
         overwrite_partitions(brand_week_value(with_line_value(lines)), values_path, ["reporting_week"])
         rows = spark.createDataFrame(list(counts.items()), "month date, n long")
@@ -183,9 +195,9 @@ def stream_brand_week_value(
     query = writer.start()
     if available_now:
         query.awaitTermination()
-        stored = read_or_none(spark, lines_path)
-        if stored is not None:
-            revalue(set(), stored.drop("batch_id").schema)
+        last = batches.last_batch(spark, checkpoint)
+        if last >= 0:
+            revalue(set(), last)
     return query
 
 

@@ -18,7 +18,7 @@ from stockledger.streaming.stock_stream import (
     stream_stock_validation,
 )
 from stockledger.operators.report_sql import STREAM_MISSING_COUNTS_SQL
-from stockledger.streaming import missing_counts
+from stockledger.streaming import batches, missing_counts
 from tests.compare import assert_same_bag, duckdb_rows
 
 EARLY_YEARS = (2023, 2024)
@@ -109,3 +109,33 @@ def test_missing_counts_are_raised_once_over_stops_and_repeated_batches(spark, o
         raised = now
     _, expected = duckdb_rows(odd, STREAM_MISSING_COUNTS_SQL)
     assert_same_bag(missing_counts.read_missing_counts(spark, table).collect(), expected)
+
+
+def test_every_batch_is_in_exactly_one_of_few_folders(monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 4)
+    for last in range(-1, 300):
+        held = [b for level, end in batches.folders(last) for b in range(end - 4**level + 1, end + 1)]
+        assert held == list(range(last + 1))
+        assert len(batches.folders(last)) <= 3 * 5
+
+
+def test_merged_batches_hold_the_rows_of_all_and_survive_a_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 2)
+    path, schema = str(tmp_path / "table"), "n int, week int"
+    for b in (0, 1, 2, 3, 3, 4):
+        batches.write_batch(spark.createDataFrame([(b, b % 2), (-1, 0)], schema), path, b, "week")
+    assert sorted(os.listdir(os.path.join(path, "level=2"))) == ["last=3"]
+    for last in range(-1, 5):
+        rows = {tuple(r) for r in batches.read_batches(spark, path, schema, last).collect()}
+        assert rows == {(b, b % 2) for b in range(last + 1)} | ({(-1, 0)} if last >= 0 else set())
+
+
+def test_brand_week_stream_takes_up_a_backlog_in_several_batches(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 2)
+    paths = {s: _land(odd, str(tmp_path / "land"), s, EARLY_YEARS + LATE_YEARS) for s in (1, 2)}
+    table, ckpt = str(tmp_path / "values"), str(tmp_path / "ckpt")
+    stream_brand_week_value(spark, paths, _cost_paths(odd), table, ckpt, max_files=1)
+    assert batches.last_batch(spark, ckpt) == 4
+    src = read_sources(spark, odd)
+    expected = brand_week_value(valuation_lines(scan_weekly_stock(src), scan_product_cost(src)))
+    assert_same_bag(read_brand_week_values(spark, table).select(*expected.columns).collect(), expected.collect())
