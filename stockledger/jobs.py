@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import midnight
-from stockledger.operators import bridge, costing, drivers, growth, positions, products, quality, ranking, sketches, snapshots, timeseries, valuation
+from stockledger.operators import breaks, bridge, costing, drivers, growth, positions, products, quality, ranking, sketches, snapshots, timeseries, valuation
 from stockledger.operators.growth import report_weeks
 from stockledger.sources import CleanTables, Source, read_clean_tables, read_sources, scan_product_cost, scan_weekly_stock
 
@@ -286,6 +286,11 @@ def brand_value_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.linear_forecast(weekly_brand_valuation_job(spark, base_dir))
 
 
+def brand_value_levels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The levels each brand's weekly value has had, to tell lasting moves from noise."""
+    return breaks.value_levels(weekly_brand_valuation_job(spark, base_dir))
+
+
 def carried_cost_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly brand value with missing months priced at the last earlier cost."""
     stock, cost = load(spark, base_dir)
