@@ -6,9 +6,10 @@ million folders after a year. So each ``MERGED`` batches are also written as one
 folder of the next level, and each ``MERGED`` of those again. A reader takes the
 few largest folders that together hold all batches up to the one it names.
 
-Nothing is deleted: folders that a higher level holds as well are only needed to
-repeat a batch, and a retention job may remove those older than the stream's
-last commit. Tables are sets of rows; merging drops repeats.
+Nothing is deleted. A retention job may remove folders that a higher level holds
+as well, once the stream has committed the batch that completed the higher one,
+but not from tables read with :func:`read_all`, which needs every batch's own folder.
+Tables are sets of rows; merging drops repeats.
 """
 
 from __future__ import annotations

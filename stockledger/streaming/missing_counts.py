@@ -101,5 +101,8 @@ def _alerts(stored: DataFrame) -> DataFrame:
 
 
 def read_missing_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every alert once: ``source, sku, missing_from, last_count, found_at``, the last NULL while it is open."""
+    """Every alert once: ``source, sku, missing_from, last_count, found_at``, the last NULL while it is open.
+
+    Reads each batch's own folder in ``alerts``, so none of them may be removed.
+    """
     return _alerts(batches.read_all(spark, f"{table_path}/alerts", _ALERTS))
