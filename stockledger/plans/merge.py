@@ -3,12 +3,13 @@
 A merged table holds one row per key with running aggregates (earliest and
 latest landing time, number of stored copies). Merging a batch:
 
-1. pre-aggregates the batch by key (a map-side combined aggregation, so a
-   batch full of replayed rows shrinks before it is shuffled);
-2. reads only the table partitions the batch touches (partition pruning on
-   the partition column) and combines them with the batch by key;
-3. writes the combined partitions to the table's staging folder, then
-   swaps them into the table with a dynamic partition overwrite;
+1. reads only the table partitions the batch touches (partition pruning on
+   the partition column);
+2. combines them with the batch by key in one aggregation, whose map side
+   shrinks a batch full of replayed rows before it is shuffled;
+3. writes the combined partitions to the table's staging folder, sorted so
+   that neighbouring rows compress well there and in the shuffle that
+   follows, then swaps them into the table with a dynamic partition overwrite;
 4. records the batch id, so running the same batch again is a no-op.
 
 Each step can be repeated after a failure without counting a batch twice
@@ -41,18 +42,14 @@ class MergeSpec:
     aggregates: dict
 
 
-def _batch_aggregates(spec: MergeSpec) -> list:
-    out = []
+def _as_merged(spec: MergeSpec, batch: DataFrame) -> DataFrame:
+    """Each row of ``batch`` as a merged row of its own."""
+    values = []
     for name, (fn, col) in spec.aggregates.items():
-        if fn == "min":
-            out.append(F.min(col).alias(name))
-        elif fn == "max":
-            out.append(F.max(col).alias(name))
-        elif fn == "count":
-            out.append(F.count(F.lit(1)).alias(name))
-        else:
+        if fn not in ("min", "max", "count"):
             raise ValueError(f"unsupported aggregate {fn}")
-    return out
+        values.append((F.lit(1).cast("long") if fn == "count" else F.col(col)).alias(name))
+    return batch.select(*spec.keys, spec.partition, *values)
 
 
 def _combine_aggregates(spec: MergeSpec) -> list:
@@ -67,6 +64,16 @@ def _combine_aggregates(spec: MergeSpec) -> list:
     return out
 
 
+def combine(spec: MergeSpec, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The merged rows of the partitions that ``batch`` touches, from those of ``current`` and the batch."""
+    rows = _as_merged(spec, batch)
+    if current is not None:
+        # Weeks or months, few enough for a list, which prunes the table's partitions.
+        touched = [r[0] for r in batch.select(spec.partition).distinct().collect()]
+        rows = current.where(F.col(spec.partition).isin(touched)).select(*rows.columns).unionByName(rows)
+    return rows.groupBy(*spec.keys, spec.partition).agg(*_combine_aggregates(spec))
+
+
 def merged_batch_ids(spark: SparkSession, table_path: str) -> set[str]:
     """Ids of the batches already merged into the table."""
     done = read_or_none(spark, f"{table_path}/_batches")
@@ -101,17 +108,8 @@ def merge_batch(spark: SparkSession, table_path: str, spec: MergeSpec, batch: Da
     if staged not in (None, batch_id, *merged):
         _publish(spark, table_path, spec, staged)
     if staged != batch_id:
-        group = list(spec.keys) + [spec.partition]
-        incoming = batch.groupBy(*group).agg(*_batch_aggregates(spec))
-        current = read_or_none(spark, f"{table_path}/data")
-        if current is not None:
-            # Weeks or months, few enough for a list, which prunes the table's partitions.
-            touched = [r[0] for r in batch.select(spec.partition).distinct().collect()]
-            existing = current.where(F.col(spec.partition).isin(touched)).select(*incoming.columns)
-            combined = existing.unionByName(incoming).groupBy(*group).agg(*_combine_aggregates(spec))
-        else:
-            combined = incoming
-        combined.write.mode("overwrite").parquet(staging)
+        combined = combine(spec, read_or_none(spark, f"{table_path}/data"), batch)
+        combined.sortWithinPartitions(spec.partition, *spec.keys).write.mode("overwrite").option("compression", "zstd").parquet(staging)
         spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
             f"{table_path}/_staged"
         )

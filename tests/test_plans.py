@@ -6,6 +6,7 @@ import pytest
 
 from stockledger import jobs
 from stockledger.plans.loads import load_clean
+from stockledger.plans.merge import MergeSpec, combine
 from stockledger.sources import CleanTables, read_named_sources, read_sources
 
 
@@ -36,6 +37,14 @@ def test_costing_joins_on_source_sku_and_month(spark, base):
     assert join_lines and all("_month" in line and "source" in line and "sku" in line for line in join_lines)
 
 
+def test_a_batch_meets_its_table_in_one_shuffle(spark):
+    spec = MergeSpec(("sku",), "week", {"first": ("min", "at"), "copies": ("count", None)})
+    current = spark.createDataFrame([(1, 1, 5, 2), (2, 1, 7, 1), (3, 2, 1, 1)], "sku int, week int, first int, copies long")
+    merged = combine(spec, current, spark.createDataFrame([(1, 1, 4), (1, 1, 9), (None, 1, 3)], "sku int, week int, at int"))
+    assert _plan(merged).count("Exchange hashpartitioning") == 1
+    assert _rows(merged) == sorted([(1, 1, 4, 4), (2, 1, 7, 1), (None, 1, 3, 1)], key=repr)
+
+
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
