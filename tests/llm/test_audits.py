@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations, permutations
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -72,6 +73,17 @@ def test_sources_compared_as_by_hand(docs):
     assert any(r.lang == "fr" for r in docs.collect()) and {k for _, _, k, *_ in want} == {"pair", "term"}
 
 
+def test_terms_leave_a_batch_once():
+    """However many documents repeat them, with exact numbers."""
+    batch = pa.record_batch({"part": ["x", "y", "x", "x"], "text": ["The river the", "river", "a River, a stone", ""]})
+    for b in (batch, pa.record_batch({"part": ["z", *batch["part"].to_pylist()], "text": ["cut off", *batch["text"].to_pylist()]}).slice(1)):
+        [docs] = source_audit.documents_by_term([b])
+        assert {r["term"]: r["docs"] for r in docs.to_pylist() if r["term"]} == {"the": 1, "river": 3, "a": 1, "stone": 1}
+        [rows] = source_audit.terms_by_frequency([b])
+        found = [(r["part"], r["n"], sorted(filter(None, r["terms"]))) for r in rows.to_pylist()]
+        assert sorted(f for f in found if f[2]) == [("x", 1, ["stone"]), ("x", 2, ["a", "river", "the"]), ("y", 1, ["river"])]
+
+
 def test_small_blocks_give_the_same_distances(docs, monkeypatch):
     groups, counts = source_audit.term_counts(docs, 12)
     whole = {tuple(r) for r in source_audit.compare_sources(groups, counts).collect()}
