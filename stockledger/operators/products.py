Growth bridge (growth_bridge): work out brand keys once per spelling

Symptom: The product table behind growth_bridge read all stock three times and ran the Python function for brand keys on every stock row.
Evidence: Spellings were joined with themselves on their key. The join repeated their scan, and its null filter moved the Python function below the count, down to the scan.
Fix: The usual spelling of a key is chosen by a window over the counted spellings, one row each, so the self-join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1654 -> 1133 s, shuffle 3.55 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.06 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7056 -> 4429 s, shuffle 21.91 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 24.39 -> 18.35 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1502 -> 1002 s, shuffle 3.19 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.02 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -22,8 +22,9 @@ def product_brands(stock: DataFrame) -> DataFrame:
     product with very many rows is a few rows by then.
     """
     spellings = stock.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("n")).withColumn("brand_key", brand_key("brand"))
-    usual = spellings.groupBy("brand_key").agg(F.min(F.struct(-F.col("n"), "brand"))["brand"].alias("usual"))
-    keys = spellings.select("brand", "brand_key").join(usual, "brand_key")
+    # A join on the key would count the spellings twice, and its null filter would work out the key of every stock row.
+    usual = F.min(F.struct(-F.col("n"), "brand")).over(Window.partitionBy("brand_key"))["brand"]
+    keys = spellings.select("brand", "brand_key", usual.alias("usual"))
 
     counts = stock.where(F.col("sku").isNotNull()).groupBy("source", "sku", "brand").agg(F.count(F.lit(1)).alias("n"))
     named = counts.join(keys, "brand", "left").groupBy("source", "sku", "brand_key", "usual").agg(
