Growth bridge (growth_bridge): read the compared weeks' stock once

Symptom: Three of the five reports in growth_bridge each read all stock again to pick the same two weeks.
Evidence: Each report filters the source by itself. Dates stored as text give the scan nothing to skip by, so every report parsed all of them.
Fix: The job stores the stock of the two weeks as a small table, as it does with the product table, and the three reports read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1654 -> 1133 s, shuffle 3.55 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.06 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7056 -> 4429 s, shuffle 21.91 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 24.39 -> 18.35 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1502 -> 1002 s, shuffle 3.19 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.02 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -557,8 +557,16 @@ def withdraw_load_job(spark: SparkSession, base_dir: str, month: str = WITHDRAWN
 
 
 def growth_bridge_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """How the reported growth turns into the growth of corrected stock; writes the product table once for all steps."""
-    return bridge.growth_bridge(*load(spark, base_dir), product_brands_job(spark, base_dir), as_of, YEAR_WEEKS)
+    """How the reported growth turns into the growth of corrected stock.
+
+    Writes the product table and the stock of the two weeks once for all steps.
+    """
+    stock, cost = load(spark, base_dir)
+    in_weeks, _ = valuation.limited_to_weeks(stock, cost, list(report_weeks(as_of, YEAR_WEEKS)))
+    path = _out(spark, "compared_stock")
+    in_weeks.write.parquet(path)
+    compared = spark.read.schema(in_weeks.schema).parquet(path)
+    return bridge.growth_bridge(stock, cost, product_brands_job(spark, base_dir), as_of, YEAR_WEEKS, compared)
 
 
 def suspect_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,6 +37,14 @@ def test_costing_joins_on_source_sku_and_month(spark, base):
     assert join_lines and all("_month" in line and "source" in line and "sku" in line for line in join_lines)
 
 
+def test_the_bridge_reads_the_compared_weeks_from_the_source_once(spark, base):
+    plan = _plan(jobs.growth_bridge_job(spark, base))
+    scans = [line.split("Location")[1] for line in plan.splitlines() if "FileScan parquet" in line and "quantity" in line.split("ReadSchema")[1]]
+    # Positions need all weeks; they feed the last two of the five reports.
+    assert sum("brand1_weekly_stock" in line for line in scans) == 2
+    assert sum("compared_stock" in line for line in scans) == 3
+
+
 def test_a_batch_meets_its_table_in_one_shuffle(spark):
     spec = MergeSpec(("sku",), "week", {"first": ("min", "at"), "copies": ("count", None)})
     current = spark.createDataFrame([(1, 1, 5, 2), (2, 1, 7, 1), (3, 2, 1, 1)], "sku int, week int, first int, copies long")
